@@ -21,21 +21,34 @@ def _nfkc_fold_one(value: str) -> str:
 
 
 @F.pandas_udf(T.StringType())
-def nfkc_casefold(values: pd.Series) -> pd.Series:
-    """Unicode NFKC followed by full case folding (so ß and ẞ become ss)."""
+def _nfkc_casefold(values: pd.Series) -> pd.Series:
     return values.map(_nfkc_fold_one, na_action="ignore")
 
 
+# Marked non-deterministic only so Catalyst never copies the call into a pushed
+# filter or a second projection: each value crosses into Python once.
+_nfkc_casefold_once = _nfkc_casefold.asNondeterministic()
+
+
+def nfkc_casefold(c: Column) -> Column:
+    """Unicode NFKC followed by full case folding (so ß and ẞ become ss)."""
+    return _nfkc_casefold_once(c)
+
+
 def _ascii_fold_one(value: str) -> str:
     return unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
 
 
 @F.pandas_udf(T.StringType())
-def nfkd_ascii(values: pd.Series) -> pd.Series:
-    """Unicode NFKD with every non-ASCII character dropped (ü -> u)."""
+def _nfkd_ascii(values: pd.Series) -> pd.Series:
     return values.map(_ascii_fold_one, na_action="ignore")
 
 
+def nfkd_ascii(c: Column) -> Column:
+    """Unicode NFKD with every non-ASCII character dropped (ü -> u)."""
+    return _nfkd_ascii(c)
+
+
 # Quote characters deleted by the normaliser: “ ” „ " ' ´ `
 QUOTE_CHARS = "“”„\"'´`"
 _QUOTES_RE = "[" + QUOTE_CHARS.replace("\\", "\\\\") + "]"
