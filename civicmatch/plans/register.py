@@ -82,7 +82,8 @@ def unique_official_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_name_fill_of(norm_grants: DataFrame, unique_names: DataFrame) -> DataFrame:
     """Rows without id whose name_norm equals a unique official name."""
-    rows = norm_grants.where(F.col("empfaengerid_norm").isNull() & F.col("name_norm").isNotNull())
+    rows = norm_grants.select("id", "name_norm", "empfaengerid_norm").where(
+        F.col("empfaengerid_norm").isNull() & F.col("name_norm").isNotNull())
     return rows.join(unique_names, rows["name_norm"] == unique_names["name_official_normalized"]).select(
         "id", "name_norm", F.col("entity_id_official").alias("filled_id"),
         F.lit("exact_official_name_without_id").alias("method"), F.lit(0.95).alias("confidence"))

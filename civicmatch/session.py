@@ -76,3 +76,13 @@ def fresh_output(spark: SparkSession, job: str, name: str) -> str:
     """
     import uuid
     return f"{work_dir(spark, job)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, job: str, name: str):
+    """Write `df` once as Parquet under a fresh folder and return the written
+    table: cuts lineage so later branches read it instead of recomputing
+    (and re-running Python helpers), and survives executor loss."""
+    spark = df.sparkSession
+    path = fresh_output(spark, job, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
