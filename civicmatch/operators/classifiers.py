@@ -125,11 +125,12 @@ def feature_stages(spec: FeatureSpec) -> list:
         cats = ", ".join(f"CASE WHEN trim(cast(`{c}` AS STRING)) = '' OR `{c}` IS NULL THEN '(missing)' "
                          f"ELSE cast(`{c}` AS STRING) END AS `{c}__s`" for c in spec.categorical)
         stages.append(SQLTransformer(statement=f"SELECT *, {cats} FROM __THIS__"))
+        # Unseen values get the index after the last seen one, which is the
+        # category the encoder drops, so their one-hot block is all zero.
         stages.append(StringIndexer(inputCols=[f"{c}__s" for c in spec.categorical],
                                     outputCols=[f"{c}__i" for c in spec.categorical], handleInvalid="keep"))
         stages.append(OneHotEncoder(inputCols=[f"{c}__i" for c in spec.categorical],
-                                    outputCols=[f"{c}__v" for c in spec.categorical], dropLast=True,
-                                    handleInvalid="keep"))
+                                    outputCols=[f"{c}__v" for c in spec.categorical], dropLast=True))
         vectors += [f"{c}__v" for c in spec.categorical]
     if spec.numeric:
         nums = ", ".join(f"cast(`{c}` AS DOUBLE) AS `{c}__d`" for c in spec.numeric)
