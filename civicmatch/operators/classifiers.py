@@ -11,7 +11,10 @@ maps the predicted index back to the label string. Feature blocks are
   framed as <word> (fixed feature space, nothing fitted);
 - categorical: string index + one-hot, values unseen in training all zero,
   NULL and blank values one '(missing)' category;
-- numeric: median imputation fitted on the training rows.
+- numeric: median imputation fitted on the training rows; optionally quantile
+  bins (edges fitted on the training rows, outer bins open-ended) one-hot
+  encoded, which keeps every value non-negative and bounded for the linear and
+  naive Bayes models whatever the column's scale.
 
 Every fitted part (vocabularies, IDF, medians, label index, weights) comes
 from the rows passed to `fit` only, so a test or validation row never shapes a
@@ -31,7 +34,8 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, Imputer, IndexToString, NGram,
-                                Normalizer, OneHotEncoder, RegexTokenizer, SQLTransformer,
+                                Normalizer, OneHotEncoder, QuantileDiscretizer, RegexTokenizer,
+                                SQLTransformer,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -58,13 +62,15 @@ class FeatureSpec:
     subword_text: list[str] = field(default_factory=list)
     ngram_max: int = 2
     min_df: float = 1.0
+    numeric_bins: int = 0
     vocab_size: int = 1 << 16
     hash_features: int = 1 << 16
 
     def as_dict(self) -> dict:
         return {"text": self.text, "categorical": self.categorical, "numeric": self.numeric,
                 "subword_text": self.subword_text, "ngram_max": self.ngram_max, "min_df": self.min_df,
-                "vocab_size": self.vocab_size, "hash_features": self.hash_features}
+                "vocab_size": self.vocab_size, "hash_features": self.hash_features,
+                "numeric_bins": self.numeric_bins}
 
 
 def _text_stages(col: str, spec: FeatureSpec) -> tuple[list, str]:
@@ -137,7 +143,15 @@ def feature_stages(spec: FeatureSpec) -> list:
         stages.append(SQLTransformer(statement=f"SELECT *, {nums} FROM __THIS__"))
         stages.append(Imputer(inputCols=[f"{c}__d" for c in spec.numeric],
                               outputCols=[f"{c}__m" for c in spec.numeric], strategy="median"))
-        vectors += [f"{c}__m" for c in spec.numeric]
+        if spec.numeric_bins:
+            stages.append(QuantileDiscretizer(inputCols=[f"{c}__m" for c in spec.numeric],
+                                              outputCols=[f"{c}__q" for c in spec.numeric],
+                                              numBuckets=spec.numeric_bins, handleInvalid="keep"))
+            stages.append(OneHotEncoder(inputCols=[f"{c}__q" for c in spec.numeric],
+                                        outputCols=[f"{c}__b1" for c in spec.numeric], dropLast=False))
+            vectors += [f"{c}__b1" for c in spec.numeric]
+        else:
+            vectors += [f"{c}__m" for c in spec.numeric]
     stages.append(VectorAssembler(inputCols=vectors, outputCol="features", handleInvalid="keep"))
     return stages
 

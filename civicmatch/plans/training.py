@@ -43,9 +43,10 @@ TREE_FEATURES = C.FeatureSpec(text=["zweck", "name"], categorical=["geber", "art
                               min_df=2, vocab_size=2000)
 SUBWORD_FEATURES = C.FeatureSpec(subword_text=["text"], hash_features=1 << 16)
 SCENARIOS = {
-    "full": C.FeatureSpec(text=ALL_TEXT, numeric=["jahr", "betrag_log"], min_df=2),
+    "full": C.FeatureSpec(text=ALL_TEXT, numeric=["jahr", "betrag_log"], min_df=2, numeric_bins=10),
     "text_only": C.FeatureSpec(text=["name", "anschrift", "zweck"], min_df=2),
-    "no_purpose": C.FeatureSpec(text=["name", "geber", "art", "anschrift"], numeric=["jahr", "betrag_log"], min_df=2),
+    "no_purpose": C.FeatureSpec(text=["name", "geber", "art", "anschrift"], numeric=["jahr", "betrag_log"],
+                                min_df=2, numeric_bins=10),
     "purpose_only": C.FeatureSpec(text=["zweck"], min_df=2),
 }
 CV_MODELS = ["Complement Naive Bayes", "SGD Log Loss"]
