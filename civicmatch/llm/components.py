@@ -25,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     of a node to itself say nothing and are left out; repeated links count once.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
-    now = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(
-        a.isNotNull() & b.isNotNull()).where("a <> b").distinct()
+    now = stage(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(
+        a.isNotNull() & b.isNotNull()).where("a <> b").distinct(), "components", "links")
     mark = None
     while True:
         # Larger neighbours move to the smallest node that their hub can see ...

@@ -75,7 +75,7 @@ def train(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 2, alpha: fl
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 15_000) -> Model:
     """Train on (doc_id, text) rows with a label in (doc_id, toxic), at most `max_rows` ids in the order of their hashes.
 
-    The bound keeps training on one machine; scoring covers every row. Labels
+    The bound lets one task hold the rows; scoring covers every document. Labels
     that are NULL don't count; a document labelled both ways counts as toxic.
     Without any labels the model scores every text 0.5.
     """
@@ -86,10 +86,16 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 15_000) -> Model:
     def distinct(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(features(t)) for t in texts])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
-        "doc_id", "toxic", distinct("text").alias("found")).toPandas()
-    order = rows.assign(at=mix(rows.doc_id.to_numpy("i8").view("u8"))).sort_values(["at", "doc_id"], kind="stable")
-    return train(list(order.found), order.toxic.to_numpy("f8"))
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        order = rows.assign(at=mix(rows.doc_id.to_numpy("i8").view("u8"))).sort_values(["at", "doc_id"], kind="stable")
+        model = train(list(order.found), order.toxic.to_numpy("f8"))
+        return pd.DataFrame({"index": [model.index], "weight": [model.weight], "intercept": [model.intercept]})
+
+    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
+        "doc_id", "toxic", distinct("text").alias("found"), F.lit(0).alias("all"))
+    row = found.groupBy("all").applyInPandas(learn, "index array<int>, weight array<float>, intercept double").first()
+    index, weight, intercept = row or ([], [], 0.0)
+    return Model(np.array(index, "i4"), np.array(weight, "f4"), intercept)
 
 
 def scores(spark: SparkSession, text: Column, model: Model) -> Column:
