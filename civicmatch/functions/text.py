@@ -72,23 +72,17 @@ def norm_text(col: Column | str) -> Column:
     return _finish(c)
 
 
+# "str" for a street: before a house number also at the end of a word, else as a word; a dot belongs to it.
+STREET_RE = "(?U)(?:str\\.?(?=\\s*\\d)|(?<!\\w)str(?:\\.|(?!\\w)))"
+
+
 def norm_address_from_norm(c: Column) -> Column:
     """Address rules applied on an already normalised text (see norm_address)."""
-    c = F.regexp_replace(c, "(?U)str\\.?(?=\\s*\\d)", "strasse")
-    c = F.regexp_replace(c, "(?U)\\bstr\\.?\\b", "strasse")
-    c = F.regexp_replace(c, "(?U)\\s*,\\s*", ", ")
-    return _finish(c)
+    parts = F.split(F.regexp_replace(c, STREET_RE, "strasse"), ",")
+    return _finish(F.array_join(F.transform(parts, lambda part: F.regexp_replace(part, "(?U)^\\s+|\\s+$", "")), ", "))
 
 
 def norm_address(col: Column | str) -> Column:
     """Normal form of a postal address: norm_text, then 'str'/'str.' before a
     number and as a whole word becomes 'strasse', commas get one blank after."""
     return norm_address_from_norm(norm_text(col))
-
-
-def norm_text_light(col: Column | str) -> Column:
-    """Lighter normal form for free text: NFKC, case fold, white space to one
-    blank, trimmed; an empty result stays ''."""
-    c = nfkc_casefold(F.col(col) if isinstance(col, str) else col)
-    c = F.regexp_replace(c, _WS_RE, " ")
-    return F.trim(c)

@@ -246,8 +246,8 @@ def recover_by_place_address(spark: SparkSession, rows: DataFrame, reference: Da
                .where(F.col("street_ratio") >= 0.85))
     unique = matched.groupBy("id").agg(F.count_distinct("entity_id_official").alias("_ids")).where("_ids = 1")
     best = Window.partitionBy("id").orderBy("candidate_rank", "place_rank")
-    return (matched.join(unique.select("id"), "id")
-            .withColumn("_rn", F.row_number().over(best)).where("_rn = 1")
+    found = matched.join(unique.select("id"), "id").withColumn("_rn", F.row_number().over(best)).where("_rn = 1")
+    return (missing.select("id").join(found, "id")  # a grant that was published twice is recovered twice
             .select("id", F.col("entity_id_official").alias("recovered_id"), "candidate_rank", "place_rank",
                     F.lit("place_address").alias("method"), F.lit(0.95).alias("confidence")))
 
@@ -334,6 +334,13 @@ def resolve_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
                                             F.col("confidence").alias("recovery_confidence")), "id", "left")
               .withColumn("recovered_id", F.when(F.col("match_method") == "unmatched", F.col("recovered_id")))
               .withColumn("entity_id", F.coalesce("entity_id", "recovered_id")))
+    filled = F.col("recovered_id").isNotNull()
+    result = result.withColumns({
+        "match_method": F.when(filled, F.col("recovery_method")).otherwise(F.col("match_method")),
+        "match_confidence": F.when(filled, F.col("recovery_confidence")).otherwise(F.col("match_confidence")),
+        "needs_review": F.col("needs_review") & ~filled,
+        "review_reason": F.when(~filled, F.col("review_reason")),
+    })
     out = fresh_output(spark, "resolve_recipients", "entity_result")
     result.select(*RESULT_COLUMNS).write.parquet(out)
     return spark.read.parquet(out)

@@ -8,7 +8,7 @@ import pytest
 from civicmatch.plans import geocode as GC
 from civicmatch.plans.geocode import evolve_cache_schema
 from helpers import _key, _norm, assert_same_rows, rows_of_spark
-from pyref import norm, norm_addr, read
+from tables import normal_addresses, read
 
 
 def _s(rows):
@@ -41,8 +41,8 @@ def _extract(d):
 
 def _latest(d):
     best = {}
-    for q, t, s, a, p, j in _extract(d):
-        k = norm_addr(q)
+    found = _extract(d)
+    for k, (_, t, s, a, p, j) in zip(normal_addresses([r[0] for r in found]), found):
         if k is None:
             continue
         if k not in best or (t, j) > (best[k][3], best[k][4]):
@@ -58,13 +58,12 @@ def test_extract_latest_standardise_pending(spark, data_dir):
                      _s([(k, v[0], v[1], v[2], v[3]) for k, v in best.items()]), "geocode_latest")
     g = read(data_dir, "grants")
     rows = []
-    for r in g.itertuples():
-        k = norm_addr(r.anschrift)
+    for r, k in zip(g.itertuples(), normal_addresses(g["anschrift"])):
         s, a, p = (best[k][:3] if k in best else (None, None, None))
         trusted = s == "OK" and a is not None and p is False
         rows.append((r.id, k, s, a, p, a if trusted else k, trusted))
     assert_same_rows(rows_of_spark(GC.address_standardisation(spark, data_dir)), _s(rows), "standardisation")
-    keys = g["anschrift"].map(norm_addr).dropna()
+    keys = normal_addresses(g["anschrift"]).dropna()
     counts = keys.value_counts()
     pend = [(k, int(n)) for k, n in counts.items() if k not in best]
     assert_same_rows(rows_of_spark(GC.geocode_pending(spark, data_dir)), _s(pend), "geocode_pending")

@@ -7,7 +7,7 @@ import pytest
 from civicmatch.operators import sampling
 from civicmatch.plans import modeling as MD
 from helpers import assert_same_rows, rows_of_spark, _norm, _key
-from pyref import read
+from tables import read
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

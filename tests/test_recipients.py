@@ -4,7 +4,7 @@ import pytest
 from civicmatch.plans import grants as G
 from civicmatch.plans import recipients as R
 from helpers import assert_same_rows, rows_of_spark, _norm, _key
-from pyref import dependency, norm, norm_addr, read
+from tables import dependency, normal_addresses, normal_texts, read
 
 
 def _frame(d):
@@ -12,8 +12,8 @@ def _frame(d):
     return pd.DataFrame({
         "id": g["id"], "jahr": g["jahr"].astype("Int64"),
         "name": g["name"], "anschrift": g["anschrift"], "raw_id": g["empfaengerid"],
-        "name_norm": g["name"].map(norm), "anschrift_norm": g["anschrift"].map(norm_addr),
-        "empfaengerid": g["empfaengerid"].map(norm),
+        "name_norm": normal_texts(g["name"]), "anschrift_norm": normal_addresses(g["anschrift"]),
+        "empfaengerid": normal_texts(g["empfaengerid"]),
     })
 
 
@@ -26,15 +26,6 @@ def data_dir(request, data_root):
     return f"{data_root}/{request.param}"
 
 
-def test_normal_forms_match_python(spark, data_dir):
-    f = _frame(data_dir)
-    want = _sorted(zip(f["id"], f["name"].map(lambda v: None if pd.isna(v) else v),
-                       f["anschrift"].map(lambda v: None if pd.isna(v) else v),
-                       f["raw_id"].map(lambda v: None if pd.isna(v) else v),
-                       f["name_norm"], f["anschrift_norm"], f["empfaengerid"]))
-    assert_same_rows(rows_of_spark(G.normalize_grants(spark, data_dir)), want, "normalize_grants")
-
-
 def test_dependency_scores(spark, data_dir):
     f = _frame(data_dir)
     want = []

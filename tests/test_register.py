@@ -11,7 +11,7 @@ from civicmatch.sources.tables import read_table
 from civicmatch.streaming.progress import StopRequested
 from civicmatch.streaming.register_refresh import refresh_register
 from helpers import _key, _norm, assert_same_rows, check_against_sql, rows_of_spark
-from pyref import norm, read
+from tables import normal_texts, read
 
 
 class _Entries(HTMLParser):
@@ -118,8 +118,8 @@ def test_snapshot_sql(spark, data_dir):
 def _python_reference(d):
     r = read(d, "org_register").sort_values(["crawled_at", "source_page", "name"])
     snap = r.groupby("transparenz_detail_id").tail(1)
-    ref = pd.DataFrame({"entity_id_official": snap["empfaengerid"].map(norm), "name_official": snap["name"],
-                        "name_official_normalized": snap["name"].map(norm),
+    ref = pd.DataFrame({"entity_id_official": normal_texts(snap["empfaengerid"]), "name_official": snap["name"],
+                        "name_official_normalized": normal_texts(snap["name"]),
                         "transparenz_detail_id": snap["transparenz_detail_id"]}).dropna(subset=["entity_id_official"])
     return ref.sort_values("transparenz_detail_id").groupby("entity_id_official").head(1)
 
@@ -129,7 +129,7 @@ def test_reference_join_and_fill(spark, data_dir):
     assert_same_rows(rows_of_spark(RG.register_reference(spark, data_dir)),
                      sorted((tuple(_norm(v) for v in r) for r in ref.itertuples(index=False)), key=_key), "ref")
     g = read(data_dir, "grants")
-    g["k"] = g["empfaengerid"].map(norm)
+    g["k"] = normal_texts(g["empfaengerid"])
     m = g.merge(ref, left_on="k", right_on="entity_id_official", how="left")
     want = [(r.id, None if pd.isna(r.name) else r.name, r.k, not pd.isna(r.entity_id_official),
              None if pd.isna(r.name_official) else r.name_official,
@@ -140,7 +140,7 @@ def test_reference_join_and_fill(spark, data_dir):
     uniq = ids.agg(lambda s: sorted(set(s))[0] if s.nunique() == 1 else None).dropna()
     assert_same_rows(rows_of_spark(RG.unique_official_names(spark, data_dir)),
                      sorted(((k, v) for k, v in uniq.items()), key=_key), "unique_official_names")
-    g["name_norm"] = g["name"].map(norm)
+    g["name_norm"] = normal_texts(g["name"])
     fill = [(r.id, r.name_norm, uniq[r.name_norm], "exact_official_name_without_id", 0.95)
             for r in g.itertuples() if r.k is None and r.name_norm in uniq.index]
     assert_same_rows(rows_of_spark(RG.exact_official_name_fill(spark, data_dir)),

@@ -9,7 +9,7 @@ from civicmatch.functions.names import LEGAL_FORMS
 from civicmatch.functions.similarity import ratio
 from civicmatch.plans import resolution as RS
 from helpers import _key, _norm, assert_same_rows, rows_of_spark
-from pyref import norm, read
+from tables import normal_texts, read
 
 LEGAL = re.compile(r"\b(?:" + "|".join(LEGAL_FORMS) + r")\b")
 
@@ -38,16 +38,16 @@ def _s(rows):
 def _reference(d):
     r = read(d, "org_register").sort_values(["crawled_at", "source_page", "name"])
     snap = r.groupby("transparenz_detail_id").tail(1)
-    ref = pd.DataFrame({"eid": snap["empfaengerid"].map(norm), "name_official": snap["name"],
-                        "on": snap["name"].map(norm), "tid": snap["transparenz_detail_id"]}).dropna(subset=["eid"])
+    ref = pd.DataFrame({"eid": normal_texts(snap["empfaengerid"]), "name_official": snap["name"],
+                        "on": normal_texts(snap["name"]), "tid": snap["transparenz_detail_id"]}).dropna(subset=["eid"])
     return ref.sort_values("tid").groupby("eid").head(1)
 
 
 def _pairs(d):
     ref = _reference(d)
     g = read(d, "grants")
-    g["k"] = g["empfaengerid"].map(norm)
-    g["name_norm"] = g["name"].map(norm)
+    g["k"] = normal_texts(g["empfaengerid"])
+    g["name_norm"] = normal_texts(g["name"])
     m = g.merge(ref, left_on="k", right_on="eid")
     return {(r.name_norm, r.on): r.name_official for r in m.itertuples()}, ref, g
 
@@ -161,3 +161,9 @@ def test_blocked_candidates(spark, data_dir):
             want.append((q, eid, rank, score, shared))
     got = rows_of_spark(RS.token_blocked_candidates(spark, data_dir))
     assert_same_rows(got, _s(want), "token_blocked_candidates")
+
+
+def test_recovered_rows_carry_method_and_confidence(spark, data_root):
+    rows = RS.resolve_recipients(spark, f"{data_root}/sf0.01").where("recovered_id IS NOT NULL").toPandas()
+    assert len(rows) and (rows.match_method == rows.recovery_method).all() and (rows.entity_id == rows.recovered_id).all()
+    assert set(rows.match_confidence) <= {0.99, 0.95} and not rows.needs_review.any() and rows.review_reason.isna().all()
