@@ -52,6 +52,8 @@ MARGIN_MODELS = {"Linear SVC", "Linear SVC (balanced)", "SGD Hinge"}
 PROBABILISTIC_MODELS = {"SGD Log Loss", "Logistic Regression (balanced)", "Complement Naive Bayes",
                         "Ngram Softmax", "Random Forest (balanced)"}
 
+HINGE_MODELS = ("Linear SVC", "Linear SVC (balanced)", "SGD Hinge")
+
 
 @dataclass
 class FeatureSpec:
@@ -62,6 +64,7 @@ class FeatureSpec:
     subword_text: list[str] = field(default_factory=list)
     ngram_max: int = 2
     min_df: float = 1.0
+    max_df: float = 1.0
     numeric_bins: int = 0
     vocab_size: int = 1 << 16
     hash_features: int = 1 << 16
@@ -69,6 +72,7 @@ class FeatureSpec:
     def as_dict(self) -> dict:
         return {"text": self.text, "categorical": self.categorical, "numeric": self.numeric,
                 "subword_text": self.subword_text, "ngram_max": self.ngram_max, "min_df": self.min_df,
+                "max_df": self.max_df,
                 "vocab_size": self.vocab_size, "hash_features": self.hash_features,
                 "numeric_bins": self.numeric_bins}
 
@@ -83,7 +87,7 @@ def _text_stages(col: str, spec: FeatureSpec) -> tuple[list, str]:
         stages.append(SQLTransformer(statement=f"SELECT *, concat(`{col}__w`, `{col}__b`) AS `{col}__t` "
                                                f"FROM __THIS__"))
         terms = f"{col}__t"
-    stages += [CountVectorizer(inputCol=terms, outputCol=f"{col}__tf", minDF=spec.min_df,
+    stages += [CountVectorizer(inputCol=terms, outputCol=f"{col}__tf", minDF=spec.min_df, maxDF=spec.max_df,
                                vocabSize=spec.vocab_size),
                IDF(inputCol=f"{col}__tf", outputCol=f"{col}__idf"),
                Normalizer(inputCol=f"{col}__idf", outputCol=f"{col}__v", p=2.0)]
@@ -188,13 +192,15 @@ def estimator(model: str, params: dict, n_train: int):
     regParam directly."""
     weighted = model.endswith("(balanced)")
     weight = {"weightCol": WEIGHT} if weighted else {}
-    iters = int(params.get("max_iter", 50))
+    # The hinge models make a series of small jobs for each class, and gain little after a few steps.
+    iters = int(params.get("max_iter", 12 if model in HINGE_MODELS else 50))
     if model in ("Linear SVC", "Linear SVC (balanced)"):
         reg = 1.0 / (n_train * float(params.get("C", 1.0)))
-        base = LinearSVC(regParam=reg, maxIter=iters, tol=1e-4, **weight)
+        base = LinearSVC(regParam=reg, maxIter=iters, tol=1e-3, standardization=False, **weight)
         return OneVsRest(classifier=base, parallelism=int(params.get("parallelism", 8)), **weight)
     if model == "SGD Hinge":
-        base = LinearSVC(regParam=float(params.get("alpha", 1e-4)), maxIter=iters, tol=1e-4)
+        base = LinearSVC(regParam=float(params.get("alpha", 1e-4)), maxIter=iters, tol=1e-3,
+                         standardization=False)
         return OneVsRest(classifier=base, parallelism=int(params.get("parallelism", 8)))
     if model == "SGD Log Loss":
         return LogisticRegression(family="multinomial", regParam=float(params.get("alpha", 1e-4)),
@@ -277,7 +283,9 @@ def fit_features(train: DataFrame, label: str, spec: FeatureSpec) -> tuple[Pipel
     label_model = StringIndexer(inputCol=label, outputCol=LABEL_INDEX, stringOrderType="alphabetAsc").fit(train)
     feats = Pipeline(stages=feature_stages(spec)).fit(train)
     matrix = stage(feats.transform(label_model.transform(train)).select("features", LABEL_INDEX, WEIGHT),
-                   "classifiers", "matrix").cache()
+                   "classifiers", "matrix")
+    # Every optimiser step is a job over the matrix: a few tens of thousands of rows a task keep steps short.
+    matrix = matrix.coalesce(max(1, matrix.count() // 20_000)).cache()
     return feats, list(label_model.labels), matrix
 
 

@@ -38,7 +38,7 @@ ALL_TEXT = ["name", "geber", "art", "anschrift", "zweck"]
 KEEP = ["row_id", LABEL]
 
 # Feature sets of the comparison jobs.
-LINEAR_FEATURES = C.FeatureSpec(text=ALL_TEXT, min_df=2)
+LINEAR_FEATURES = C.FeatureSpec(text=ALL_TEXT, min_df=3, max_df=0.9, vocab_size=30_000)
 TREE_FEATURES = C.FeatureSpec(text=["zweck", "name"], categorical=["geber", "art"], numeric=["jahr", "betrag_log"],
                               min_df=2, vocab_size=2000)
 SUBWORD_FEATURES = C.FeatureSpec(subword_text=["text"], hash_features=1 << 16)
@@ -180,13 +180,14 @@ def ensure_saved(spark: SparkSession, data_dir: str, models: list[str]) -> list[
 
 def _train_and_score(spark, data_dir, models: list[str], spec: C.FeatureSpec, source: str,
                      params: dict | None = None) -> DataFrame:
-    """Fits each model on all training rows, saves it, scores the test rows and
+    """Fits the features once and each model on them, saves it, scores the test rows and
     logs hold-out metrics; returns (model, row_id, predicted, confidence)."""
     train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
     run_id = new_run_id()
     outs = []
+    feats, labels, matrix = C.fit_features(train, LABEL, spec)
     for m in models:
-        fitted = C.fit(train, LABEL, m, spec, params)
+        fitted = C.fit_on_matrix(feats, labels, matrix, m, spec, params)
         save_model(spark, fitted, source, data_dir)
         start = time.perf_counter()
         pred = stage(C.predict(fitted.pipeline, test, m, KEEP).withColumn("model", F.lit(m)), source, "predictions")
@@ -196,6 +197,7 @@ def _train_and_score(spark, data_dir, models: list[str], spec: C.FeatureSpec, so
                        {f"test_{k}": met[k] for k in ("accuracy", "macro_f1", "weighted_f1", "balanced_accuracy")}
                        | {"fit_time_seconds": fitted.fit_seconds, "score_time_seconds": score_s}, fitted.params)
         outs.append(pred.select("model", "row_id", "predicted", "confidence"))
+    matrix.unpersist()
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)
