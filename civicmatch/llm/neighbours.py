@@ -94,7 +94,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 16,
     unit = lambda found: (m := np.stack(found.to_numpy()).astype("f8")) / np.linalg.norm(m, axis=1, keepdims=True)
     levels = max(0, int(np.log2(max(1, count / leaf_rows))))
     forest = spark.sparkContext.broadcast(Forest.grow(unit(sample), trees, levels))
-    buckets = max(1, count * trees // 100_000)
+    buckets = max(1, count * trees // 20_000)
 
     @F.pandas_udf("array<long>")
     def leaves(found: pd.Series) -> pd.Series:
