@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,8 @@ def _base_dir(spark: SparkSession) -> str:
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if base:
         return base
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if _LOCAL_BASE is None:
         _LOCAL_BASE = tempfile.mkdtemp(prefix="civicmatch-")
     return _LOCAL_BASE
@@ -63,11 +66,6 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return base + "/civicmatch/" + job
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure DataFrame.checkpoint() has a folder (see work_dir)."""
-    work_dir(spark, "checkpoint")
-
-
 def fresh_output(spark: SparkSession, job: str, name: str) -> str:
     """A new, unused folder for one output of one run of `job`.
 
