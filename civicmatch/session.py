@@ -38,6 +38,7 @@ def build_session(master: str | None = None, app_name: str = "civicmatch",
     return builder.getOrCreate()
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOCAL_BASE: str | None = None
 
 
@@ -79,8 +80,14 @@ def fresh_output(spark: SparkSession, job: str, name: str) -> str:
 def stage(df, job: str, name: str):
     """Write `df` once as Parquet under a fresh folder and return the written
     table: cuts lineage so later branches read it instead of recomputing
-    (and re-running Python helpers), and survives executor loss."""
+    (and re-running Python helpers), and survives executor loss. The shuffle
+    files of the write are removed once it is done."""
     spark = df.sparkSession
     path = fresh_output(spark, job, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     return spark.read.parquet(path)
