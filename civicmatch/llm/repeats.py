@@ -2,10 +2,11 @@
 
 A passage counts from a minimum number of bytes. Every string of that length is
 known by one of its grams, the one with the least hash, so only strings whose
-gram stands in several documents need a closer look. Where the text round such a
-gram is the same in all of them, one comparison settles it. The suffixes at the
-remaining places are sorted where they stand, which brings equal strings
-together, and only one entry for each string and document leaves a task.
+gram stands in several documents need a closer look. Where all text round such a
+gram stands in an earlier document too, one comparison settles it. The suffixes
+at the first place of every other surrounding are sorted where they stand, which
+brings equal strings together, and only one entry for each string and document
+leaves a task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from civicmatch.llm.hashing import mix, span_hashes
 from civicmatch.session import stage
 from civicmatch.sources.tables import read_table
 
-GRAM = 16
+GRAM = 24
 _SHALLOW = 2  # words of eight bytes
 
 
@@ -63,27 +64,38 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
 
 
 def landmarks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each string of `length` bytes the run it belongs to; for each run its gram and a hash of all its text.
+    """First start of each run, and hashes of its gram and of all its text.
 
-    A run is a stretch of starts whose strings are known by the same gram.
+    Every string of `length` bytes is known by the least hash of its grams. A run
+    is a stretch of starts whose strings are known by the same one.
     """
-    spots = np.arange(len(data) - GRAM + 1)
-    grams = span_hashes(data, spots, spots + GRAM)
-    least = np.lib.stride_tricks.sliding_window_view(grams, length - GRAM + 1).argmin(1) + np.arange(len(data) - length + 1)
+    least, span, most = span_hashes(data, slice(0, len(data) - GRAM + 1), slice(GRAM, None)), 1, length - GRAM + 1
+    while 2 * span <= most:
+        least = np.minimum(least[:-span], least[span:])
+        span *= 2
+    least = np.minimum(least[:len(least) - most + span], least[most - span:])
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    last = np.r_[first[1:], len(least)] - 1
-    around = span_hashes(data, first, last + length) ^ mix((least[first] - first).astype("u8"))
-    return np.repeat(np.arange(len(first)), last - first + 1), grams[least[first]].view("i8"), around.view("i8")
+    return first, least[first].view("i8"), span_hashes(data, first, np.r_[first[1:], len(least)] - 1 + length).view("i8")
 
 
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
+def _starts(data: np.ndarray, length: int, first: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """All starts in the chosen runs."""
+    return np.flatnonzero(np.repeat(chosen, np.diff(np.r_[first, len(data) - length + 1])))
+
+
 def _among(values: np.ndarray, known) -> np.ndarray:
     return np.isin(values, known) if known is not None and len(known) else np.zeros(len(values), bool)
 
 
+def _in_several(places: DataFrame, key: str) -> DataFrame:
+    """Keys that stand in several documents, and the first of these."""
+    return places.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+
+
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the kept bytes of every document.
 
@@ -98,22 +110,22 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text in zip(batch.doc_id, batch.text):
-                if len(data := _bytes(text)) >= length:
-                    _, grams, around = landmarks(data, length)
-                    yield pd.DataFrame({"doc_id": key, "gram": grams, "around": around})
+            found = [(key, *landmarks(data, length)[1:]) for key, text in zip(batch.doc_id, batch.text) if len(data := _bytes(text)) >= length]
+            if found:
+                keys, grams, runs = zip(*found)
+                yield pd.DataFrame({"doc_id": np.repeat(keys, [len(g) for g in grams]), "gram": np.concatenate(grams), "run": np.concatenate(runs)})
 
     def list_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts, starts, owners, at = [], [], [], 0
-            for key, text, partly in zip(batch.doc_id, batch.text, batch.partly):
-                if len(data := _bytes(text)) >= length and len(partly):
-                    runs, grams, _ = landmarks(data, length)
-                    here = np.flatnonzero(_among(grams, partly)[runs])
-                    parts.append(data)
-                    starts.append(here + at)
-                    owners.append(np.full(len(here), key))
-                    at += len(data)
+            for key, text, unclear in zip(batch.doc_id, batch.text, batch.unclear):
+                data = _bytes(text)
+                first, _, runs = landmarks(data, length)
+                here = _starts(data, length, first, _among(runs, unclear))
+                parts.append(data)
+                starts.append(here + at)
+                owners.append(np.full(len(here), key))
+                at += len(data)
             if parts:
                 data, starts, owners = map(np.concatenate, (parts, starts, owners))
                 order, strings = sort_suffixes(data, starts, length)
@@ -124,34 +136,39 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text, whole, partly, seen in zip(*(batch[c] for c in ("doc_id", "text", "whole", "partly", "strings"))):
+            for key, text, repeated, unclear, seen in zip(*(batch[c] for c in ("doc_id", "text", "repeated", "unclear", "strings"))):
                 data = _bytes(text)
                 gone = np.zeros(len(data) + 1, "i4")
-                if len(data) >= length and whole is not None:
-                    runs, grams, _ = landmarks(data, length)
-                    repeated = _among(grams, whole)[runs]
+                if len(data) >= length and repeated is not None:
+                    first, _, runs = landmarks(data, length)
+                    whole = _among(runs, repeated)
+                    gone[first[whole]] += 1
+                    gone[(np.r_[first[1:], len(data) - length + 1] - 1 + length)[whole]] -= 1
                     if seen is not None and len(seen):
-                        here = np.flatnonzero(_among(grams, partly)[runs])
-                        repeated[here[_among(span_hashes(data, here, here + length).view("i8"), seen)]] = True
-                    spots = np.flatnonzero(repeated)
-                    np.add.at(gone, spots, 1)
-                    np.subtract.at(gone, spots + length, 1)
+                        here = _starts(data, length, first, _among(runs, unclear))
+                        here = here[_among(span_hashes(data, here, here + length).view("i8"), seen)]
+                        gone[here] += 1
+                        gone[here + length] -= 1
                 removed = np.cumsum(gone)[:-1] > 0
                 kept = data[~removed].tobytes()
                 spans = int((np.diff(np.r_[False, removed].astype("i1")) == 1).sum())
                 rows.append((key, len(data), int(removed.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).astype({"doc_id": "Int64"})
 
-    runs = known.mapInPandas(list_runs, "doc_id long, gram long, around long")
-    shared = runs.groupBy("gram").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                      (F.min("around") == F.max("around")).alias("alike")).where("first < last").drop("last")
-    marked = stage(runs.select("doc_id", "gram").join(shared, "gram").where("NOT alike OR first < doc_id").groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("alike"), F.col("gram"))).alias("whole"),
-        F.collect_set(F.when(~F.col("alike"), F.col("gram"))).alias("partly")), "repeats", "marked")
-    unclear = known.join(marked.where("size(partly) > 0"), "doc_id").select("doc_id", "text", "partly")
+    runs = known.mapInPandas(list_runs, "doc_id long, gram long, run long")
+    # Each step is written on its own, so that no more than one large shuffle is on disk at a time.
+    shared = _in_several(runs, "gram").select("gram")
+    places = stage(runs.join(stage(shared, "repeats", "shared"), "gram"), "repeats", "places")
+    origins = places.groupBy("run").agg(F.min("gram").alias("gram"), F.min("doc_id").alias("first"))
+    mixed = origins.groupBy("gram").agg((F.count("*") > 1).alias("mixed"))
+    again = F.col("first") < F.col("doc_id")
+    marked = stage(places.drop("gram").join(origins.join(mixed, "gram"), "run").where(again | F.col("mixed")).groupBy("doc_id").agg(
+        F.collect_set(F.when(again, F.col("run"))).alias("repeated"),
+        F.collect_set(F.when(~again, F.col("run"))).alias("unclear")), "repeats", "marked")
+    unclear = known.join(marked.where("size(unclear) > 0"), "doc_id").select("doc_id", "text", "unclear")
     strings = stage(unclear.mapInPandas(list_strings, "string long, doc_id long"), "repeats", "strings")
-    first = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    seen = strings.join(first, "string").where("first < doc_id").groupBy("doc_id").agg(F.collect_set("string").alias("strings"))
+    first = stage(_in_several(strings, "string"), "repeats", "first")
+    seen = stage(strings.join(first, "string").where(again).groupBy("doc_id").agg(F.collect_set("string").alias("strings")), "repeats", "seen")
     return texts.join(marked, "doc_id", "left").join(seen, "doc_id", "left").mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
