@@ -30,14 +30,17 @@ import json
 import time
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes, OneVsRest,
+from pyspark.ml.classification import (LinearSVC, LogisticRegression, LogisticRegressionModel, NaiveBayes,
                                        RandomForestClassifier)
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, Imputer, IndexToString, NGram,
                                 Normalizer, OneHotEncoder, QuantileDiscretizer, RegexTokenizer,
                                 SQLTransformer,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, SparseVector, Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +55,6 @@ MARGIN_MODELS = {"Linear SVC", "Linear SVC (balanced)", "SGD Hinge"}
 PROBABILISTIC_MODELS = {"SGD Log Loss", "Logistic Regression (balanced)", "Complement Naive Bayes",
                         "Ngram Softmax", "Random Forest (balanced)"}
 
-HINGE_MODELS = ("Linear SVC", "Linear SVC (balanced)", "SGD Hinge")
-
 
 @dataclass
 class FeatureSpec:
@@ -192,16 +193,14 @@ def estimator(model: str, params: dict, n_train: int):
     regParam directly."""
     weighted = model.endswith("(balanced)")
     weight = {"weightCol": WEIGHT} if weighted else {}
-    # The hinge models make a series of small jobs for each class, and gain little after a few steps.
-    iters = int(params.get("max_iter", 12 if model in HINGE_MODELS else 50))
+    # The hinge models gain little after a few steps.
+    iters = int(params.get("max_iter", 12 if model in MARGIN_MODELS else 50))
     if model in ("Linear SVC", "Linear SVC (balanced)"):
         reg = 1.0 / (n_train * float(params.get("C", 1.0)))
-        base = LinearSVC(regParam=reg, maxIter=iters, tol=1e-3, standardization=False, **weight)
-        return OneVsRest(classifier=base, parallelism=int(params.get("parallelism", 8)), **weight)
+        return LinearSVC(regParam=reg, maxIter=iters, tol=1e-4, standardization=False, fitIntercept=False, **weight)
     if model == "SGD Hinge":
-        base = LinearSVC(regParam=float(params.get("alpha", 1e-4)), maxIter=iters, tol=1e-3,
-                         standardization=False)
-        return OneVsRest(classifier=base, parallelism=int(params.get("parallelism", 8)))
+        return LinearSVC(regParam=float(params.get("alpha", 1e-4)), maxIter=iters, tol=1e-4,
+                         standardization=False, fitIntercept=False)
     if model == "SGD Log Loss":
         return LogisticRegression(family="multinomial", regParam=float(params.get("alpha", 1e-4)),
                                   maxIter=iters, tol=1e-5)
@@ -221,6 +220,43 @@ def estimator(model: str, params: dict, n_train: int):
     raise ValueError(f"unknown model {model!r}")
 
 
+def fit_one_vs_rest(base: LinearSVC, matrix: DataFrame, classes: int) -> LogisticRegressionModel:
+    """All one-vs-rest hinge models in a single fit, as one matrix of coefficients.
+
+    Every row is repeated for each class, its features moved to the class's own
+    block of a long sparse vector behind a constant 1 for the intercept. The blocks
+    share no coefficient, so the fit is that of the separate models, but each
+    optimiser step is one job instead of one per class. The class with the
+    largest margin is predicted, as softmax over the margins orders them alike.
+    """
+    width = matrix.select("features").first()[0].size + 1
+
+    @F.udf(VectorUDT())
+    def moved(features, block):
+        sparse = features if isinstance(features, SparseVector) else Vectors.sparse(
+            len(features), np.flatnonzero(features.toArray()), features.toArray()[features.toArray() != 0])
+        return SparseVector(width * classes, np.r_[0, sparse.indices + 1] + block * width, np.r_[1.0, sparse.values])
+
+    spread = matrix.repartition(max(matrix.rdd.getNumPartitions(), matrix.sparkSession.sparkContext.defaultParallelism))
+    blocks = spread.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))))
+    rows = stage(blocks.select(moved("features", "block").alias("features"), WEIGHT,
+                               (F.col(LABEL_INDEX) == F.col("block")).cast("double").alias(LABEL_INDEX)),
+                 "classifiers", "blocks")
+    # The mean loss is over `classes` times the rows, so the penalty shrinks alike.
+    joint = base.copy({base.regParam: base.getRegParam() / classes}).fit(rows)
+    weights = joint.coefficients.toArray().reshape(classes, width)
+    model = LogisticRegressionModel._create_from_java_class(
+        "org.apache.spark.ml.classification.LogisticRegressionModel", "hinge_" + joint.uid,
+        _py2java(matrix.sparkSession.sparkContext, DenseMatrix(classes, width - 1, weights[:, 1:].ravel(), True)),
+        _py2java(matrix.sparkSession.sparkContext, Vectors.dense(weights[:, 0])), classes, True)
+    return model.setFeaturesCol("features")
+
+
+def fit_estimator(est, matrix: DataFrame, classes: int):
+    est.setFeaturesCol("features").setLabelCol(LABEL_INDEX)
+    return fit_one_vs_rest(est, matrix, classes) if isinstance(est, LinearSVC) else est.fit(matrix)
+
+
 def signature(model: str, spec: FeatureSpec, params: dict) -> str:
     """Short stable hash of everything that defines a fitted configuration."""
     text = json.dumps({"model": model, "features": spec.as_dict(), "params": params}, sort_keys=True)
@@ -258,7 +294,7 @@ def fit(train: DataFrame, label: str, model: str, spec: FeatureSpec, params: dic
     re-tokenising the text."""
     params = dict(params or {})
     train = train.where(F.col(label).isNotNull())
-    if model.endswith("(balanced)"):
+    if model.endswith("(balanced)") or model in MARGIN_MODELS:
         train = with_balanced_weights(train, label)
     start = time.perf_counter()
     label_model = StringIndexer(inputCol=label, outputCol=LABEL_INDEX, stringOrderType="alphabetAsc").fit(train)
@@ -266,9 +302,7 @@ def fit(train: DataFrame, label: str, model: str, spec: FeatureSpec, params: dic
     keep = ["features", LABEL_INDEX] + ([WEIGHT] if WEIGHT in train.columns else [])
     matrix = stage(feats.transform(label_model.transform(train)).select(*keep), "classifiers", "matrix").cache()
     n_train = matrix.count()
-    est = estimator(model, params, n_train)
-    est.setFeaturesCol("features").setLabelCol(LABEL_INDEX)
-    fitted = est.fit(matrix)
+    fitted = fit_estimator(estimator(model, params, n_train), matrix, len(label_model.labels))
     matrix.unpersist()
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=label_model.labels)
     pipe = PipelineModel(stages=feats.stages + [fitted, back])
@@ -293,9 +327,7 @@ def fit_on_matrix(feats: PipelineModel, labels: list[str], matrix: DataFrame, mo
                   params: dict | None = None) -> Fitted:
     params = dict(params or {})
     start = time.perf_counter()
-    est = estimator(model, params, matrix.count())
-    est.setFeaturesCol("features").setLabelCol(LABEL_INDEX)
-    fitted = est.fit(matrix)
+    fitted = fit_estimator(estimator(model, params, matrix.count()), matrix, len(labels))
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return Fitted(model, spec, params, PipelineModel(stages=feats.stages + [fitted, back]),
                   time.perf_counter() - start)

@@ -145,7 +145,7 @@ def save_model(spark: SparkSession, fitted: C.Fitted, source: str, data_dir: str
     """Saves the pipeline under '<slug>-<signature>-<run>' and registers it."""
     folder = f"{work_dir(spark, 'models')}/{slug(fitted.model_name)}-{fitted.signature}-{uuid.uuid4().hex[:8]}"
     fitted.pipeline.write().save(folder)
-    model_type = type(fitted.pipeline.stages[-2]).__name__
+    model_type = "LinearSVCModel" if fitted.model_name in C.MARGIN_MODELS else type(fitted.pipeline.stages[-2]).__name__
     row = [(fitted.model_name, model_type, fitted.signature, folder, source, data_dir,
             json.dumps({"params": fitted.params, "features": fitted.spec.as_dict()}, sort_keys=True),
             dt.datetime.now(dt.timezone.utc))]
