@@ -37,7 +37,7 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
     """
     count = -(-length // 8)
     padded = np.r_[data, np.zeros(8 * count, np.uint8)]
-    text = padded[starts[:, None] + np.arange(8 * count)]
+    text = np.lib.stride_tricks.sliding_window_view(padded, 8 * count)[starts]
     text[:, length:] = 0
     words = text.view(">u8").astype("u8")
     order = np.lexsort(words[:, _SHALLOW - 1::-1].T) if count >= _SHALLOW else np.argsort(words[:, 0], kind="stable")
