@@ -1,9 +1,9 @@
 """The main text of web pages, without the templates of their sites.
 
-Every element outside the article is hashed with all that is in it. Spark counts
-on how many pages of a host each such subtree stands, and those found on many
-pages are the site's template and are cut out. Elements that name themselves as
-navigation, adverts or the like go in any case.
+Every element, in the article or outside, is hashed with all that is in it. Spark
+counts on how many different pages of a host each such subtree stands, and those
+found on a large share of them are the site's template and are cut out. Elements
+that name themselves as navigation, adverts or the like go in any case.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmatch.session import stage
 from civicmatch.sources.tables import read_table
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
@@ -57,51 +58,61 @@ class Page:
         self.whole = [b for b, box in enumerate(self.boxes) if box[0] in _ARTICLE]
 
     def subtrees(self) -> dict[int, int]:
-        """Hashes of the boxes that neither lie in an article nor hold one, by the number of the box."""
-        held, out = {0}, {}
-        for b in self.whole:
-            while b > 0:
-                held.add(b)
-                b = self.boxes[b][4]
-        within = set(self.whole)
-        for b, (_, _, start, end, outer) in enumerate(self.boxes):
-            if outer in within:
-                within.add(b)
-            if b not in held and b not in within:
-                out[b] = xxhash.xxh64_intdigest(" ".join(self.html[start:end].split()).encode()) - (1 << 63)
-        return out
+        """Hashes of all boxes but the page, its longest article and what holds that, by the number of the box."""
+        sizes = self._sizes([False] * len(self.boxes))
+        outer = {self.boxes[b][4] for b in self._around(self.whole)}
+        held = self._around([max((b for b in self.whole if b not in outer), key=sizes.__getitem__)]) if self.whole else {0}
+        return {b: xxhash.xxh64_intdigest(" ".join(self.html[start:end].split()).encode()) - (1 << 63)
+                for b, (_, _, start, end, _) in enumerate(self.boxes) if b not in held}
 
     def text(self, template: set[int]) -> str:
         """Text of the article, or of the page where no article is marked, without template and side matter."""
         hashes = self.subtrees() if template else {}
-        keep: list[bool] = []
-        for b, (name, attributes, _, _, outer) in enumerate(self.boxes):
-            inner = outer >= 0 and keep[outer]
-            if name in _ARTICLE:
-                keep.append(outer <= 0 or inner or not self._side(outer))
-            elif name in _APART or name == "header" and not inner or _NAMED.search(attributes) or hashes.get(b) in template:
-                keep.append(False)
-            else:
-                keep.append(inner if outer >= 0 else not self.whole)
+        side, keep = [False], [not self.whole]
+        for b, (name, attributes, _, _, outer) in enumerate(self.boxes[1:], 1):
+            named = name not in _ARTICLE and (name in _APART or _NAMED.search(attributes))
+            side.append(side[outer] or hashes.get(b) in template or bool(named))
+            keep.append(not side[b] and (keep[outer] or name in _ARTICLE))
         return " ".join(unescape("".join(t for b, t in self.texts if keep[b])).split())
 
-    def _side(self, b: int) -> bool:
-        while b > 0 and self.boxes[b][0] not in _APART and not _NAMED.search(self.boxes[b][1]):
-            b = self.boxes[b][4]
-        return b > 0
-
-
-def main_texts(pages: DataFrame, min_pages: int = 20) -> DataFrame:
-    """page_id, url, text and n_chars of every page; a subtree on `min_pages` pages of a host is template.
-
-    An article is never template, however often it was copied. Without an URL,
-    pages count as one host. NULL counts as an empty page, and repeated rows stay.
+    def _around(self, boxes: list[int]) -> set[int]:
+        """The given boxes and all that hold one of them."""
+        found = {0}
+        for b in boxes:
+            while b not in found:
+                found.add(b)
+                b = self.boxes[b][4]
+        return found
+
+    def _sizes(self, without: list[bool]) -> list[int]:
+        """Length of the text in each box, leaving out the text that stands directly in the marked ones."""
+        sizes = [0] * len(self.boxes)
+        for b, text in self.texts:
+            if not without[b]:
+                sizes[b] += len(text.strip())
+        for b in range(len(sizes) - 1, 0, -1):
+            sizes[self.boxes[b][4]] += sizes[b]
+        return sizes
+
+
+def main_texts(pages: DataFrame, share: float = 0.3, min_pages: int = 3) -> DataFrame:
+    """page_id, url, text and n_chars of every page; a subtree on a `share` of the pages of a host is template.
+
+    Pages of a host with the same text count once, so that a page is not taken
+    for template because it was copied. On fewer than `min_pages` pages, template
+    can't be told from a passage that a page shares with an overview of the site.
+    Without an URL, pages count as one host. NULL counts as an empty page, and
+    repeated rows stay.
     """
 
     def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(i, h, s) for i, h, html in zip(batch.page_id, batch.host, batch.html) for s in set(Page(html or "").subtrees().values())]
-            yield pd.DataFrame(found, columns=["page_id", "host", "subtree"])
+            found = []
+            for i, host, html in zip(batch.page_id, batch.host, batch.html):
+                page = Page(html or "")
+                same = xxhash.xxh64_intdigest(page.text(set()).encode()) - (1 << 63)
+                found += [(i, host, same, s) for s in {0, *page.subtrees().values()}]  # 0 stands for the page
+            yield pd.DataFrame(found, columns=["page_id", "host", "same", "subtree"])
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -109,8 +120,11 @@ def main_texts(pages: DataFrame, min_pages: int = 20) -> DataFrame:
             yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url, "text": found, "n_chars": [len(t) for t in found]})
 
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit("")).alias("host")
-    known = pages.where("page_id IS NOT NULL").select("page_id", host, "html").mapInPandas(subtrees, "page_id long, host string, subtree long")
-    often = known.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    known = stage(pages.where("page_id IS NOT NULL").select("page_id", host, "html").mapInPandas(
+        subtrees, "page_id long, host string, same long, subtree long"), "page_texts", "subtrees")
+    counts = known.groupBy("host", "subtree").agg(F.count_distinct("same").alias("pages")).where(F.col("pages") >= min_pages)
+    hosts = counts.where("subtree = 0").select("host", F.col("pages").alias("all_pages"))
+    often = counts.where("subtree <> 0").join(hosts, "host").where(F.col("pages") >= share * F.col("all_pages"))
     cut = known.join(often, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("cut"))
     return pages.select("page_id", "url", "html").join(cut, "page_id", "left").mapInPandas(
         texts, "page_id long, url string, text string, n_chars long")

@@ -25,3 +25,15 @@ def test_recurring_subtrees_go_but_copied_articles_stay(spark):
     assert all(texts[i] == f"text {i}" and texts[100 + i] == "copied" for i in range(30))
     assert texts[200] == texts[None] == "Home About us" and texts[201] == ""
     assert html_text.main_texts(pages.limit(0)).count() == 0
+
+
+def test_template_goes_by_its_share_of_the_different_pages_of_a_host(spark):
+    box = "<div class='x1'>Read this too</div>"
+    rows = [(i, f"http://a.example/{i}", f"<article><div>story {i}</div>{box}</article>") for i in range(5)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<div>page {i if i > 25 else 0}</div>") for i in range(100)]
+    rows += [(300 + i, f"http://c.example/{i}", f"<div><article>Top story</article></div><article>long enough story {i}</article>") for i in range(4)]
+    got = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in got}
+    assert all(texts[i] == f"story {i}" for i in range(5))
+    assert all(texts[100 + i] == f"page {i if i > 25 else 0}" for i in range(100))
+    assert all(texts[300 + i] == f"long enough story {i}" for i in range(4))
