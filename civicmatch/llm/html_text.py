@@ -3,7 +3,8 @@
 Every element, in the article or outside, is hashed with all that is in it. Spark
 counts on how many different pages of a host each such subtree stands, and those
 found on a large share of them are the site's template and are cut out. Elements
-that name themselves as navigation, adverts or the like go in any case.
+that name themselves as navigation, adverts or the like go too, unless they hold
+the article or most of the text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _BOXES = frozenset(("article", "main", "nav", "header", "footer", "aside", "form
 _INLINE = frozenset(("a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp",
                      "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"))
 _APART = frozenset(("nav", "footer", "aside", "form", "dialog", "button", "menu"))
+_LINKS = frozenset(("nav", "footer", "button", "menu"))  # never the main text, unless an article is in them
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|sidebar|"""
                     r"""comments?|respond|share|social|related|newsletter|subscribe|menu|nav\w*|breadcrumbs?|footer|popup|modal)(?![a-z])""", re.I)
 _ARTICLE = ("article", "main")
@@ -66,12 +68,25 @@ class Page:
                 for b, (_, _, start, end, _) in enumerate(self.boxes) if b not in held}
 
     def text(self, template: set[int]) -> str:
-        """Text of the article, or of the page where no article is marked, without template and side matter."""
+        """Text of the article, or of the page where no article is marked, without template and side matter.
+
+        A box that holds the article or most of the text is no side matter, whatever its tag or name.
+        """
         hashes = self.subtrees() if template else {}
-        side, keep = [False], [not self.whole]
+        around = self._around(self.whole)
+        named, gone, aside = [False], [False], [False]
         for b, (name, attributes, _, _, outer) in enumerate(self.boxes[1:], 1):
-            named = name not in _ARTICLE and (name in _APART or _NAMED.search(attributes))
-            side.append(side[outer] or hashes.get(b) in template or bool(named))
+            named.append(name not in _ARTICLE and (name in _APART or bool(_NAMED.search(attributes))))
+            gone.append(gone[outer] or hashes.get(b) in template or name in _LINKS and b not in around)
+            aside.append(aside[outer] or named[b])
+        sizes = self._sizes(gone)
+        article = max(self.whole, key=sizes.__getitem__, default=0)
+        if aside[article] and sizes[article] <= self._sizes([g or a for g, a in zip(gone, aside)])[0]:
+            article = 0  # a teaser beside a longer text
+        core = self._around([article])
+        side, keep = [False], [not article]
+        for b, (name, _, _, _, outer) in enumerate(self.boxes[1:], 1):
+            side.append(side[outer] or gone[b] or named[b] and b not in core and 2 * sizes[b] <= sizes[0])
             keep.append(not side[b] and (keep[outer] or name in _ARTICLE))
         return " ".join(unescape("".join(t for b, t in self.texts if keep[b])).split())
 

@@ -37,3 +37,13 @@ def test_template_goes_by_its_share_of_the_different_pages_of_a_host(spark):
     assert all(texts[i] == f"story {i}" for i in range(5))
     assert all(texts[100 + i] == f"page {i if i > 25 else 0}" for i in range(100))
     assert all(texts[300 + i] == f"long enough story {i}" for i in range(4))
+
+
+def test_boxes_round_the_article_or_most_of_the_text_are_no_side_matter():
+    read = lambda html: html_text.Page(html).text(set())
+    side = "<div class='sidebar'>aside</div>"
+    assert read(f"<div class='page has-sidebar'><article>the story</article>{side}</div>") == "the story"
+    assert read(f"<form><nav>{'link ' * 50}</nav><main>the story</main></form>") == "the story"
+    assert read(f"<form id='menu'><div>the story</div>{side}</form>") == "the story"
+    assert read("<aside><article>teaser</article></aside><div>a longer story</div>") == "a longer story"
+    assert read("<article>the story</article><aside><article>teaser</article></aside>") == "the story"
