@@ -72,15 +72,17 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where("id IS NOT NULL").where(good)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 16, leaf_rows: int = 128, visits: int = 160,
-            sample_rows: int = 20_000) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 16, leaf_rows: int = 128, max_levels: int = 8,
+            visits: int = 160, sample_rows: int = 20_000) -> DataFrame:
     """The k nearest rows of `vectors` by cosine for each row of `queries`, without the row itself: query_id, rank, vec_id, score.
 
     Both have the columns id and vector; vectors that are NULL, zero or not
     finite take no part, and all have one length. Ties go to the smaller id. Rows that repeat
     a vector are filed once, with as many ids as an answer can need, so that a
     common vector fills no leaf. The trees are grown from at most `sample_rows`
-    vectors; raise that with the number of rows to keep leaves small.
+    vectors and have at most `max_levels` levels: on larger tables leaves grow
+    instead, so that `visits` leaves hold the same share of the rows, and recall
+    does not fall, at any size.
     """
     spark = vectors.sparkSession
     same = Window.partitionBy("vector").orderBy("id")
@@ -92,7 +94,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 16,
     if not count:
         return asked.selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "0D AS score").limit(0)
     unit = lambda found: (m := np.stack(found.to_numpy()).astype("f8")) / np.linalg.norm(m, axis=1, keepdims=True)
-    levels = max(0, int(np.log2(max(1, count / leaf_rows))))
+    levels = min(max_levels, int(np.log2(max(1, count / leaf_rows))))
     forest = spark.sparkContext.broadcast(Forest.grow(unit(sample), trees, levels))
     buckets = max(1, count * trees // 20_000)
 

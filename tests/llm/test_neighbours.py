@@ -26,6 +26,15 @@ def test_recall_ties_and_odd_vectors(spark):
     assert got[got.query_id == 550].vec_id.tolist() == [500, 501, 502, 503, 504]
 
 
+def test_recall_holds_when_rows_far_outnumber_a_leaf(spark):
+    found = np.random.default_rng(3).normal(size=(4000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found)], "id long, vector array<double>")
+    got = neighbours.nearest(table, table.where("id % 50 = 0"), leaf_rows=1).toPandas()
+    unit = found / np.linalg.norm(found, axis=1, keepdims=True)
+    best = {q: set(np.argsort(-(unit @ unit[q]))[1:6].tolist()) for q in range(0, 4000, 50)}
+    assert sum(v in best[q] for q, v in zip(got.query_id, got.vec_id)) >= 0.9 * 400
+
+
 def test_few_rows_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "id long, vector array<float>")
     assert [tuple(r)[:3] for r in neighbours.nearest(table, table.where("id = 0")).collect()] == [(0, 1, 1)]
