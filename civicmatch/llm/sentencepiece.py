@@ -1,20 +1,22 @@
 """SentencePiece tokens by byte-pair merging with seeded merge-dropout, and back.
 
 A text is cut into single characters, and an agenda holds the merges that the
-vocabulary allows, best first. Dropout skips a merge when a keyed hash of it is
-low, so that a model trained on the tokens meets words in several
-segmentations. The same key gives the same tokens on every machine and retry,
-and whatever was skipped, the tokens decode to the text they came from.
+vocabulary allows, best first. Dropout skips merges at random, anew at every
+place of every text, so that a model trained on the tokens meets words in many
+segmentations. Only the numbers of the skipped merges decide how a word is cut,
+so words with none or one come from a cache. The random numbers follow from the text:
+tokens are the same on every machine and retry, and whatever was skipped, they
+decode to the text they came from.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+from bisect import bisect_left
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 import xxhash
@@ -26,18 +28,18 @@ from civicmatch.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"  # stands for a blank in the vocabulary
 _CHUNK = re.compile(r" +[^ ]*")
+_KNOWN = 1 << 18
 
 
 class Codec:
     """Encodes and decodes texts with the vocabulary of a byte-pair SentencePiece model with byte fallback.
 
     `dropout` is the share of merges that are skipped; 0 gives the model's own
-    tokens. `variants` is the number of segmentations that a word may take over
-    all texts; few variants let most words come from a cache.
+    tokens.
     """
 
-    def __init__(self, pieces: list[tuple[str, float]], byte_ids: list[int], dropout: float = 0.1, seed: int = 0, variants: int = 2):
-        self.pieces, self.byte_ids, self.dropout, self.seed, self.variants = pieces, byte_ids, dropout, seed, variants
+    def __init__(self, pieces: list[tuple[str, float]], byte_ids: list[int], dropout: float = 0.1, seed: int = 0):
+        self.pieces, self.byte_ids, self.dropout, self.seed = pieces, byte_ids, dropout, seed
         special = set(byte_ids)
         self.ids = {p.replace(_SPACE, " "): i for i, (p, _) in enumerate(pieces) if p and i not in special}
         self.cost = {p: -pieces[i][1] for p, i in self.ids.items()}
@@ -46,7 +48,7 @@ class Codec:
         self.bytes = [p.replace(_SPACE, " ").encode() for p, _ in pieces]
         for value, i in enumerate(byte_ids):
             self.bytes[i] = bytes([value])
-        self.cut = lru_cache(1 << 18)(self._cut)
+        self.known: dict = {}  # words without a skip, and (word, skip) with one
 
     @classmethod
     def load(cls, path: str, **options) -> Codec:
@@ -57,13 +59,13 @@ class Codec:
                    [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], **options)
 
     def __reduce__(self):
-        return Codec, (self.pieces, self.byte_ids, self.dropout, self.seed, self.variants)
+        return Codec, (self.pieces, self.byte_ids, self.dropout, self.seed)
 
-    def _cut(self, chunk: str, variant: int) -> tuple[int, ...]:
-        """Token ids of blanks with the word after them."""
+    def _cut(self, chunk: str, skips: list[int]) -> tuple[tuple[int, ...], int]:
+        """Token ids of blanks with the word after them, and how many merges came up; those numbered in `skips` are left out."""
         cost, size = self.cost.get, len(chunk)
-        low = int(self.dropout * 2**32)
-        key = xxhash.xxh64_intdigest(chunk.encode(), self.seed * self.variants + variant) | 1
+        merges, later = 0, iter(skips)
+        skip = next(later, -1)
         ends, starts = list(range(1, size + 1)), list(range(-1, size))  # by the first character of a piece; by its end
         agenda = [(c, i, i + 1, i + 2) for i in range(size - 1) if (c := cost(chunk[i:i + 2])) is not None]
         heapify(agenda)
@@ -71,7 +73,9 @@ class Codec:
             _, left, middle, end = heappop(agenda)
             if ends[left] != middle or ends[middle] != end:
                 continue  # one of its halves has merged with another piece
-            if (key * (left * size + end) >> 16) & 0xFFFFFFFF < low:
+            merges += 1
+            if merges - 1 == skip:
+                skip = next(later, -1)
                 continue
             ends[left], ends[middle], starts[end] = end, 0, left
             if left:
@@ -90,14 +94,37 @@ class Codec:
             else:
                 out.append(token)
             at = ends[at]
-        return tuple(out)
+        return tuple(out), merges
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a whole text; none for NULL and for an empty text."""
         if not text:
             return []
-        variant = xxhash.xxh64_intdigest(text.encode(), self.seed) % self.variants
-        return list(chain.from_iterable([self.cut(c, variant) for c in _CHUNK.findall(" " + text)]))
+        skips, out, at, k, known = self._skips(text), [], 0, 0, self.known
+        for chunk in _CHUNK.findall(" " + text):
+            found = known.get(chunk)
+            if found is None or skips[k] < at + found[1]:
+                once = found and known.get((chunk, skips[k] - at))
+                if once and skips[k + 1] >= at + once[1]:
+                    found, k = once, k + 1
+                else:
+                    found = self._cut(chunk, [s - at for s in skips[k:bisect_left(skips, at + 3 * len(chunk), k)]])
+                    first, k = k, bisect_left(skips, at + found[1], k)
+                    if k < first + 2:
+                        if len(known) >= _KNOWN:
+                            known.clear()
+                        known[chunk if k == first else (chunk, skips[first] - at)] = found
+            out += found[0]
+            at += found[1]
+        return out
+
+    def _skips(self, text: str) -> list[int]:
+        """Numbers of the merges to skip in a text, and one that no merge reaches: fewer than three come up for each character."""
+        last = 3 * len(text) + 3
+        if not self.dropout:
+            return [last]
+        drawn = np.random.PCG64(xxhash.xxh64_intdigest(text.encode(), self.seed)).random_raw(last) >> np.uint64(11)
+        return [*np.flatnonzero(drawn < self.dropout * 2**53).tolist(), last]
 
     def decode(self, tokens) -> str:
         return b"".join([self.bytes[t] for t in tokens]).decode()[1:]

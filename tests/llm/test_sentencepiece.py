@@ -38,6 +38,20 @@ def test_dropout_varies_but_decodes(folder):
     assert len(skipped) == 1 + len("some plain words")
 
 
+def test_a_word_varies_within_a_text(folder):
+    codec = sentencepiece.load_codec(folder)
+    one = "international"
+    found = codec.encode(" ".join([one] * 2000))
+    words, at = [], 0
+    for i, token in enumerate(found):
+        if i and codec.bytes[token].startswith(b" "):
+            words.append(tuple(found[at:i]))
+            at = i
+    words.append(tuple(found[at:]))
+    assert len(words) == 2000 and len(set(words)) > 10
+    assert codec.encode(" ".join([one] * 2000)) == sentencepiece.load_codec(folder).encode(" ".join([one] * 2000)) == found
+
+
 def test_columns(folder, spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(ODD)] + [(None, "a", 1)], "doc_id long, text string, tokens int")
     codec = sentencepiece.load_codec(folder)
