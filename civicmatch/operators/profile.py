@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest number of candidate values an exact quantile may bring to the driver.
-_SELECT_LIMIT = 50_000
+from civicmatch.session import stage
 
 
 def _as_text(df: DataFrame, c: str):
@@ -67,40 +66,31 @@ def full_row_duplicates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .where("copies > 1"))
 
 
-def exact_quantile(df: DataFrame, column: str, p: float, accuracy: int = 10_000) -> float | None:
+def exact_quantile(df: DataFrame, column: str, p: float) -> float | None:
     """Exact quantile with linear interpolation between the two order
     statistics around p * (n - 1), without gathering the column in one task.
 
-    Approximate quantiles bracket the wanted ranks; values below the bracket
-    are only counted, values inside it are narrowed again until at most
-    _SELECT_LIMIT remain, and only those reach the driver.
+    Rows are counted per value and the counts written in ranges of values. The
+    sizes of the ranges tell which one holds a rank, and running totals within
+    it find the value, so only sizes and the two values reach the driver.
     """
-    base = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = base.count()
+    counts = df.select(F.col(column).cast("double").alias("v")).where("v IS NOT NULL").groupBy("v").agg(F.count("*").alias("rows"))
+    ranges = stage(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()), "exact_quantile", "counts")
+    sizes = sorted(tuple(r) for r in ranges.groupBy("part").agg(F.sum("rows")).collect())
+    n = sum(size for _, size in sizes)
     if n == 0:
         return None
+
+    def value_at(rank: int) -> float:
+        for part, size in sizes:
+            if rank < size:
+                break
+            rank -= size
+        upto = F.sum("rows").over(Window.partitionBy("part").orderBy("v"))
+        return ranges.where(F.col("part") == part).withColumn("upto", upto).where(F.col("upto") > rank).agg(F.min("v")).first()[0]
+
     pos = p * (n - 1)
-    lo_rank, hi_rank = int(pos), min(int(pos) + 1, n - 1)
-    frame, offset, size = base, 0, n
-    while size > _SELECT_LIMIT:
-        slack = 2.0 / accuracy
-        lo_q = max(0.0, (lo_rank - offset) / size - slack)
-        hi_q = min(1.0, (hi_rank - offset) / size + slack)
-        lo_v, hi_v = frame.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy)).first()[0]
-        below, inside = frame.agg(
-            F.count_if(F.col("v") < lo_v), F.count_if((F.col("v") >= lo_v) & (F.col("v") <= hi_v))
-        ).first()
-        if not (below <= lo_rank - offset and below + inside > hi_rank - offset) or inside >= size:
-            break
-        frame = frame.where((F.col("v") >= lo_v) & (F.col("v") <= hi_v))
-        offset, size = offset + below, inside
-    values = sorted(r[0] for r in frame.collect()) if size <= _SELECT_LIMIT else None
-    if values is None:
-        # Bracketing did not converge (heavy ties): count-based selection.
-        counts = frame.groupBy("v").count().orderBy("v").collect()
-        values = [r[0] for r in counts for _ in range(r[1])]
-    a = values[lo_rank - offset]
-    b = values[hi_rank - offset]
+    a, b = value_at(int(pos)), value_at(min(int(pos) + 1, n - 1))
     return a + (b - a) * (pos - int(pos))
 
 
