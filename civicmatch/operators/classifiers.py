@@ -88,8 +88,10 @@ def _text_stages(col: str, spec: FeatureSpec) -> tuple[list, str]:
         stages.append(SQLTransformer(statement=f"SELECT *, concat(`{col}__w`, `{col}__b`) AS `{col}__t` "
                                                f"FROM __THIS__"))
         terms = f"{col}__t"
-    stages += [CountVectorizer(inputCol=terms, outputCol=f"{col}__tf", minDF=spec.min_df, maxDF=spec.max_df,
-                               vocabSize=spec.vocab_size),
+    # A share of 1 would be read as one document.
+    common = {"maxDF": spec.max_df} if spec.max_df < 1 else {}
+    stages += [CountVectorizer(inputCol=terms, outputCol=f"{col}__tf", minDF=spec.min_df, vocabSize=spec.vocab_size,
+                               **common),
                IDF(inputCol=f"{col}__tf", outputCol=f"{col}__idf"),
                Normalizer(inputCol=f"{col}__idf", outputCol=f"{col}__v", p=2.0)]
     return stages, f"{col}__v"
