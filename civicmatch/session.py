@@ -77,17 +77,18 @@ def fresh_output(spark: SparkSession, job: str, name: str) -> str:
     return f"{work_dir(spark, job)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df, job: str, name: str):
+def stage(df, job: str, name: str, compression: str = "snappy"):
     """Write `df` once as Parquet under a fresh folder and return the written
     table: cuts lineage so later branches read it instead of recomputing
     (and re-running Python helpers), and survives executor loss. The shuffle
-    files of the write are removed once it is done."""
+    files of the write are removed once it is done. Long texts take about a
+    third less room with compression="zstd"."""
     spark = df.sparkSession
     path = fresh_output(spark, job, name)
     before = spark.conf.get(_CLEANUP)
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.parquet(path)
