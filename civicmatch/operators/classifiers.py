@@ -4,9 +4,8 @@ A pipeline is: label indexing, feature blocks, one estimator, and a stage that
 maps the predicted index back to the label string. Feature blocks are
 
 - text: per column, lower-cased runs of two or more word characters plus
-  adjacent word pairs, counted against a vocabulary fitted on the training rows
-  (CountVectorizer with min_df and a vocabulary size bound), IDF-weighted and
-  L2-normalised, so each column has its own vocabulary;
+  adjacent word pairs, with the TF-IDF weights of operators/tfidf.py against a
+  vocabulary fitted on the training rows, so each column has its own vocabulary;
 - subword text: hashed word 1-2-grams plus character 3-6-grams of every word
   framed as <word> (fixed feature space, nothing fitted);
 - categorical: string index + one-hot, values unseen in training all zero,
@@ -28,22 +27,22 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import (LinearSVC, LogisticRegression, LogisticRegressionModel, NaiveBayes,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, RandomForestClassifier
 from pyspark.ml.common import _py2java
-from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, Imputer, IndexToString, NGram,
-                                Normalizer, OneHotEncoder, QuantileDiscretizer, RegexTokenizer,
-                                SQLTransformer,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import (CountVectorizerModel, HashingTF, Imputer, IndexToString, NGram, OneHotEncoder,
+                                QuantileDiscretizer, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseMatrix, SparseVector, Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import DenseMatrix, Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmatch.operators.linear import Linear, fit_linear
+from civicmatch.operators.tfidf import TermWeights
 from civicmatch.session import stage
 
 WORD_PATTERN = "(?U)\\w\\w+"
@@ -64,10 +63,10 @@ class FeatureSpec:
     numeric: list[str] = field(default_factory=list)
     subword_text: list[str] = field(default_factory=list)
     ngram_max: int = 2
-    min_df: float = 1.0
-    max_df: float = 1.0
+    min_df: int = 3
+    max_df: float = 0.9
     numeric_bins: int = 0
-    vocab_size: int = 1 << 16
+    vocab_size: int | None = 30_000
     hash_features: int = 1 << 16
 
     def as_dict(self) -> dict:
@@ -88,12 +87,7 @@ def _text_stages(col: str, spec: FeatureSpec) -> tuple[list, str]:
         stages.append(SQLTransformer(statement=f"SELECT *, concat(`{col}__w`, `{col}__b`) AS `{col}__t` "
                                                f"FROM __THIS__"))
         terms = f"{col}__t"
-    # A share of 1 would be read as one document.
-    common = {"maxDF": spec.max_df} if spec.max_df < 1 else {}
-    stages += [CountVectorizer(inputCol=terms, outputCol=f"{col}__tf", minDF=spec.min_df, vocabSize=spec.vocab_size,
-                               **common),
-               IDF(inputCol=f"{col}__tf", outputCol=f"{col}__idf"),
-               Normalizer(inputCol=f"{col}__idf", outputCol=f"{col}__v", p=2.0)]
+    stages.append(TermWeights(terms, f"{col}__v", spec.min_df, spec.max_df, spec.vocab_size))
     return stages, f"{col}__v"
 
 
@@ -163,16 +157,18 @@ def feature_stages(spec: FeatureSpec) -> list:
     return stages
 
 
+def fitted_features(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
+    """The feature stages, fitted on `train`, without pipelines inside the pipeline."""
+    fitted = Pipeline(stages=feature_stages(spec)).fit(train).stages
+    return PipelineModel([part for st in fitted for part in (st.stages if isinstance(st, PipelineModel) else [st])])
+
+
 def feature_names(model: PipelineModel, spec: FeatureSpec) -> list[str]:
     """Names of the assembled feature slots, in vector order."""
     names: list[str] = []
-    by_output = {}
-    for st in model.stages:
-        if hasattr(st, "vocabulary") and st.hasParam("outputCol"):
-            by_output[st.getOutputCol()] = st.vocabulary
+    vocabularies = {st.getOutputCol(): st.vocabulary for st in model.stages if isinstance(st, CountVectorizerModel)}
     for c in spec.text:
-        tf = f"{c}__tf"
-        names += [f"{c}:{t}" for t in by_output.get(tf, [])]
+        names += [f"{c}:{t}" for t in vocabularies[f"{c}__v_counts"]]
     for c in spec.subword_text:
         names += [f"{c}:hash{i}" for i in range(spec.hash_features)]
     for st in model.stages:
@@ -187,7 +183,7 @@ def feature_names(model: PipelineModel, spec: FeatureSpec) -> list[str]:
 # ------------------------------------------------------------------ estimators
 
 def estimator(model: str, params: dict, n_train: int):
-    """The Spark ML estimator behind a model name.
+    """The Spark ML estimator behind a model name, or the setting of a margin model.
 
     C follows the usual SVM convention (objective C * sum of losses + |w|^2 / 2),
     which is regParam = 1 / (n * C) in Spark's mean-loss form; alpha is the
@@ -195,14 +191,11 @@ def estimator(model: str, params: dict, n_train: int):
     regParam directly."""
     weighted = model.endswith("(balanced)")
     weight = {"weightCol": WEIGHT} if weighted else {}
-    # The hinge models gain little after a few steps.
-    iters = int(params.get("max_iter", 12 if model in MARGIN_MODELS else 50))
+    iters = int(params.get("max_iter", 50))
     if model in ("Linear SVC", "Linear SVC (balanced)"):
-        reg = 1.0 / (n_train * float(params.get("C", 1.0)))
-        return LinearSVC(regParam=reg, maxIter=iters, tol=1e-4, standardization=False, fitIntercept=False, **weight)
+        return Linear("squared hinge", 1.0 / (n_train * float(params.get("C", 1.0))), balanced=weighted)
     if model == "SGD Hinge":
-        return LinearSVC(regParam=float(params.get("alpha", 1e-4)), maxIter=iters, tol=1e-4,
-                         standardization=False, fitIntercept=False)
+        return Linear("hinge", float(params.get("alpha", 1e-4)))
     if model == "SGD Log Loss":
         return LogisticRegression(family="multinomial", regParam=float(params.get("alpha", 1e-4)),
                                   maxIter=iters, tol=1e-5)
@@ -222,41 +215,22 @@ def estimator(model: str, params: dict, n_train: int):
     raise ValueError(f"unknown model {model!r}")
 
 
-def fit_one_vs_rest(base: LinearSVC, matrix: DataFrame, classes: int) -> LogisticRegressionModel:
-    """All one-vs-rest hinge models in a single fit, as one matrix of coefficients.
-
-    Every row is repeated for each class, its features moved to the class's own
-    block of a long sparse vector behind a constant 1 for the intercept. The blocks
-    share no coefficient, so the fit is that of the separate models, but each
-    optimiser step is one job instead of one per class. The class with the
-    largest margin is predicted, as softmax over the margins orders them alike.
-    """
-    width = matrix.select("features").first()[0].size + 1
-
-    @F.udf(VectorUDT())
-    def moved(features, block):
-        sparse = features if isinstance(features, SparseVector) else Vectors.sparse(
-            len(features), np.flatnonzero(features.toArray()), features.toArray()[features.toArray() != 0])
-        return SparseVector(width * classes, np.r_[0, sparse.indices + 1] + block * width, np.r_[1.0, sparse.values])
-
-    spread = matrix.repartition(max(matrix.rdd.getNumPartitions(), matrix.sparkSession.sparkContext.defaultParallelism))
-    blocks = spread.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))))
-    rows = stage(blocks.select(moved("features", "block").alias("features"), WEIGHT,
-                               (F.col(LABEL_INDEX) == F.col("block")).cast("double").alias(LABEL_INDEX)),
-                 "classifiers", "blocks")
-    # The mean loss is over `classes` times the rows, so the penalty shrinks alike.
-    joint = base.copy({base.regParam: base.getRegParam() / classes}).fit(rows)
-    weights = joint.coefficients.toArray().reshape(classes, width)
+def linear_model(spark: SparkSession, weights: np.ndarray, intercepts: np.ndarray) -> LogisticRegressionModel:
+    """One-vs-rest weights as a model that Spark can save: the class with the largest score is predicted, as softmax
+    orders the scores alike."""
+    context = spark.sparkContext
     model = LogisticRegressionModel._create_from_java_class(
-        "org.apache.spark.ml.classification.LogisticRegressionModel", "hinge_" + joint.uid,
-        _py2java(matrix.sparkSession.sparkContext, DenseMatrix(classes, width - 1, weights[:, 1:].ravel(), True)),
-        _py2java(matrix.sparkSession.sparkContext, Vectors.dense(weights[:, 0])), classes, True)
+        "org.apache.spark.ml.classification.LogisticRegressionModel", f"linear_{uuid.uuid4().hex[:12]}",
+        _py2java(context, DenseMatrix(*weights.shape, weights.ravel(), True)),
+        _py2java(context, Vectors.dense(intercepts)), len(intercepts), True)
     return model.setFeaturesCol("features")
 
 
-def fit_estimator(est, matrix: DataFrame, classes: int):
-    est.setFeaturesCol("features").setLabelCol(LABEL_INDEX)
-    return fit_one_vs_rest(est, matrix, classes) if isinstance(est, LinearSVC) else est.fit(matrix)
+def fit_estimator(est, matrix: DataFrame, classes: int, steps: int = 30):
+    """Fit an estimator, or a margin model in `steps` steps, on the columns features, label index and weight."""
+    if isinstance(est, Linear):
+        return linear_model(matrix.sparkSession, *fit_linear(matrix, LABEL_INDEX, WEIGHT, classes, [est], steps)[0])
+    return est.setFeaturesCol("features").setLabelCol(LABEL_INDEX).fit(matrix)
 
 
 def signature(model: str, spec: FeatureSpec, params: dict) -> str:
@@ -300,7 +274,7 @@ def fit(train: DataFrame, label: str, model: str, spec: FeatureSpec, params: dic
         train = with_balanced_weights(train, label)
     start = time.perf_counter()
     label_model = StringIndexer(inputCol=label, outputCol=LABEL_INDEX, stringOrderType="alphabetAsc").fit(train)
-    feats = Pipeline(stages=feature_stages(spec)).fit(train)
+    feats = fitted_features(train, spec)
     keep = ["features", LABEL_INDEX] + ([WEIGHT] if WEIGHT in train.columns else [])
     matrix = stage(feats.transform(label_model.transform(train)).select(*keep), "classifiers", "matrix").cache()
     n_train = matrix.count()
@@ -317,11 +291,11 @@ def fit_features(train: DataFrame, label: str, spec: FeatureSpec) -> tuple[Pipel
     index, weight), for fitting several estimators on the same features."""
     train = with_balanced_weights(train.where(F.col(label).isNotNull()), label)
     label_model = StringIndexer(inputCol=label, outputCol=LABEL_INDEX, stringOrderType="alphabetAsc").fit(train)
-    feats = Pipeline(stages=feature_stages(spec)).fit(train)
+    feats = fitted_features(train, spec)
     matrix = stage(feats.transform(label_model.transform(train)).select("features", LABEL_INDEX, WEIGHT),
                    "classifiers", "matrix")
     # Every optimiser step is a job over the matrix: a few tens of thousands of rows a task keep steps short.
-    matrix = matrix.coalesce(max(1, matrix.count() // 20_000)).cache()
+    matrix = matrix.coalesce(max(4, matrix.count() // 20_000)).cache()
     return feats, list(label_model.labels), matrix
 
 

@@ -1,14 +1,21 @@
-"""Long-form word 1-2-gram TF-IDF: (doc, term, weight) rows.
+"""Word 1-2-gram TF-IDF, as (doc, term, weight) rows and as stages of a Spark ML pipeline.
 
 weight = (1 + ln tf) * (ln((1 + n) / (1 + df)) + 1), L2-normalised per doc;
 tokens are lower-cased runs of two or more Unicode word characters. The
 vocabulary is capped (max_terms), so it is a table of bounded size that the
-document side can be joined against by broadcast.
+document side can be joined against by broadcast. Both forms give the same weights.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_RE = "(?U)\\w\\w+"
@@ -26,23 +33,64 @@ def word_terms(docs: DataFrame, text: str, doc: str = "row_id") -> DataFrame:
     return terms.groupBy(*keep, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def fit_vocabulary(train_terms: DataFrame, n: int, min_df: int, max_df: float, max_terms: int) -> DataFrame:
-    """Terms with min_df <= df <= max_df * n (n = training documents, empty
-    ones included), at most max_terms by total count (ties by term); columns
-    term, df, idf, n."""
+def pick_terms(stats: DataFrame, n: int, min_df: int, max_df: float, max_terms: int | None) -> DataFrame:
+    """Terms of (term, df, total) with min_df <= df <= max_df * n (n = training documents, empty ones included), at
+    most max_terms by total count (ties by term), None for all; columns term, df, idf, n."""
+    kept = stats.where((F.col("df") >= min_df) & (F.col("df") <= max_df * n))
+    if max_terms is not None:
+        kept = kept.orderBy(F.desc("total"), F.asc("term")).limit(max_terms)
+    return kept.select("term", "df", (F.log(F.lit(1.0 + n) / (1 + F.col("df"))) + 1).alias("idf"), F.lit(n).alias("n"))
+
+
+def fit_vocabulary(train_terms: DataFrame, n: int, min_df: int, max_df: float, max_terms: int | None) -> DataFrame:
+    """pick_terms over (doc, term, tf) rows."""
     stats = train_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
-    stats = stats.where((F.col("df") >= min_df) & (F.col("df") <= max_df * n))
-    w = Window.orderBy(F.desc("total"), F.asc("term"))
-    capped = stats.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_terms).drop("_r") \
-        if stats.count() > max_terms else stats
-    return capped.select("term", "df", (F.log(F.lit(1.0 + n) / (1 + F.col("df"))) + 1).alias("idf"),
-                         F.lit(n).alias("n"))
+    return pick_terms(stats, n, min_df, max_df, max_terms)
 
 
-def tfidf_long(terms: DataFrame, vocab: DataFrame, doc: str = "row_id") -> DataFrame:
-    """(doc, term, weight) with non-zero weight, unit length per doc."""
-    w = terms.join(F.broadcast(vocab.select("term", "idf")), "term") \
+def tfidf_long(terms: DataFrame, vocab: DataFrame, doc: str = "row_id", bounded: bool = True) -> DataFrame:
+    """(doc, term, weight) with non-zero weight, unit length per doc. A vocabulary without a bound isn't broadcast by force."""
+    known = vocab.select("term", "idf")
+    w = terms.join(F.broadcast(known) if bounded else known, "term") \
         .select(doc, "term", ((1 + F.log("tf")) * F.col("idf")).alias("raw"))
     norms = w.groupBy(doc).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"))
     return w.join(norms, doc).where(F.col("_norm") > 0) \
         .select(doc, "term", (F.col("raw") / F.col("_norm")).alias("weight"))
+
+
+class LogCounts(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces each term count in a sparse vector by one plus its natural logarithm."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        @F.arrow_udf(VectorUDT())
+        def damped(counts: pa.Array) -> pa.Array:
+            fields = {f.name: counts.field(f.name) for f in counts.type}
+            sizes = fields["values"].value_lengths().to_numpy(zero_copy_only=False)
+            logs = pa.array(1 + np.log(fields["values"].flatten().to_numpy()))
+            fields["values"] = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), logs)
+            return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+
+        return dataset.withColumn(self.getOutputCol(), damped(self.getInputCol()))
+
+
+class TermWeights(Estimator):
+    """Learns the vocabulary of a column of term lists, and gives each list its TF-IDF weights at unit length."""
+
+    def __init__(self, terms: str, output: str, min_df: int, max_df: float, max_terms: int | None):
+        super().__init__()
+        self.terms, self.output = terms, output
+        self.rule = min_df, max_df, max_terms
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        seen = lambda terms, df, total: F.transform(terms, lambda t: F.struct(
+            t.alias("term"), F.lit(df).alias("df"), F.lit(total).alias("total")))
+        each = F.explode(F.concat(seen(F.array_distinct(self.terms), 1, 0), seen(F.col(self.terms), 0, 1))).alias("s")
+        stats = dataset.select(each).groupBy("s.term").agg(F.sum("s.df").alias("df"), F.sum("s.total").alias("total"))
+        # Without any term, one that no text holds keeps the vector from being empty.
+        found = pick_terms(stats, dataset.count(), *self.rule).select("term", "idf").orderBy("term").collect() or [("", 1.0)]
+        counts, logs, raw = (f"{self.output}_{step}" for step in ("counts", "logs", "raw"))
+        return PipelineModel([
+            CountVectorizerModel.from_vocabulary([r[0] for r in found], inputCol=self.terms, outputCol=counts),
+            LogCounts()._set(inputCol=counts, outputCol=logs),
+            ElementwiseProduct(scalingVec=Vectors.dense([r[1] for r in found]), inputCol=logs, outputCol=raw),
+            Normalizer(inputCol=raw, outputCol=self.output, p=2.0)])

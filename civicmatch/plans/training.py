@@ -38,16 +38,15 @@ ALL_TEXT = ["name", "geber", "art", "anschrift", "zweck"]
 KEEP = ["row_id", LABEL]
 
 # Feature sets of the comparison jobs.
-LINEAR_FEATURES = C.FeatureSpec(text=ALL_TEXT, min_df=3, max_df=0.9, vocab_size=30_000)
-TREE_FEATURES = C.FeatureSpec(text=["zweck", "name"], categorical=["geber", "art"], numeric=["jahr", "betrag_log"],
-                              min_df=2, vocab_size=2000)
+LINEAR_FEATURES = C.FeatureSpec(text=ALL_TEXT)
+TREE_FEATURES = C.FeatureSpec(text=["zweck", "name"], categorical=["geber", "art"], numeric=["jahr", "betrag_log"])
 SUBWORD_FEATURES = C.FeatureSpec(subword_text=["text"], hash_features=1 << 16)
 SCENARIOS = {
-    "full": C.FeatureSpec(text=ALL_TEXT, numeric=["jahr", "betrag_log"], min_df=2, numeric_bins=10),
-    "text_only": C.FeatureSpec(text=["name", "anschrift", "zweck"], min_df=2),
+    "full": C.FeatureSpec(text=ALL_TEXT, numeric=["jahr", "betrag_log"], numeric_bins=10),
+    "text_only": C.FeatureSpec(text=["name", "anschrift", "zweck"]),
     "no_purpose": C.FeatureSpec(text=["name", "geber", "art", "anschrift"], numeric=["jahr", "betrag_log"],
-                                min_df=2, numeric_bins=10),
-    "purpose_only": C.FeatureSpec(text=["zweck"], min_df=2),
+                                numeric_bins=10),
+    "purpose_only": C.FeatureSpec(text=["zweck"]),
 }
 CV_MODELS = ["Complement Naive Bayes", "SGD Log Loss"]
 CATALOGUE = ["Complement Naive Bayes", "SGD Log Loss", "Linear SVC"]
@@ -466,7 +465,7 @@ def model_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ class affinity
 
 def small_class_affinity(spark: SparkSession, data_dir: str, max_share: float = 0.01, k: int = 5,
-                         min_df: int = 2, max_df: float = 0.9, max_terms: int = 50000) -> DataFrame:
+                         min_df: int = 2, max_df: float = 0.9) -> DataFrame:
     """For each small policy area (under max_share of the rows), the k larger
     areas whose mean TF-IDF vector (centroid) is most similar by cosine.
 
@@ -475,8 +474,8 @@ def small_class_affinity(spark: SparkSession, data_dir: str, max_share: float =
     rows = model_rows(spark, data_dir).select("row_id", LABEL, combined_text(ALL_TEXT).alias("text"))
     terms = stage(word_terms(rows, "text"), "small_class_affinity", "terms")
     n = rows.count()
-    vocab = fit_vocabulary(terms, n, min_df, max_df, max_terms)
-    weights = tfidf_long(terms.select("row_id", "term", "tf"), vocab)
+    vocab = fit_vocabulary(terms, n, min_df, max_df, None)
+    weights = tfidf_long(terms.select("row_id", "term", "tf"), vocab, bounded=False)
     sizes = rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows"))
     sizes = sizes.withColumn("small", F.col("rows") < F.lit(max_share * n))
     cent = (weights.join(rows.select("row_id", LABEL), "row_id").groupBy(LABEL, "term")

@@ -1,19 +1,18 @@
 """One joint fit of all hinge models: each class's part has the least loss of that class alone."""
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from civicmatch.operators import classifiers as C
+from civicmatch.operators.linear import Linear
 
 
 def test_joint_fit_is_best_for_each_class(spark):
     rng = np.random.default_rng(5)
     rows = [(Vectors.dense([float(v) for v in np.eye(3)[i % 3] * 2 + rng.normal(0, 0.8, 3)]), float(i % 3), 1.0 + i % 2) for i in range(60)]
     matrix = spark.createDataFrame(rows, ["features", C.LABEL_INDEX, C.WEIGHT])
-    base = LinearSVC(regParam=0.1, maxIter=40, tol=1e-6, standardization=False, fitIntercept=False, weightCol=C.WEIGHT)
-    joint = C.fit_estimator(base, matrix, 3)
+    joint = C.fit_estimator(Linear("hinge", 0.1, balanced=True), matrix, 3, steps=60)
 
     x, y, w = np.array([[1.0, *r[0]] for r in rows]), np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
     for k in range(3):

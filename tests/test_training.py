@@ -73,7 +73,7 @@ def test_subword_terms_match_python(spark):
 
 @pytest.mark.parametrize("model", ["Complement Naive Bayes", "SGD Log Loss", "Logistic Regression (balanced)"])
 def test_linear_models_learn_and_score_odd_rows(spark, small, model):
-    spec = C.FeatureSpec(text=["name", "geber", "art", "zweck"], min_df=1)
+    spec = C.FeatureSpec(text=["name", "geber", "art", "zweck"], min_df=1, max_df=1.0)
     fitted = C.fit(small, "politikbereich", model, spec, {"max_iter": 30})
     out = {r["row_id"]: r for r in C.predict(fitted.pipeline, _score_rows(spark), model,
                                                ["row_id", "politikbereich"]).collect()}
@@ -84,7 +84,7 @@ def test_linear_models_learn_and_score_odd_rows(spark, small, model):
 
 
 def test_margin_model_has_no_confidence(spark, small):
-    spec = C.FeatureSpec(text=["zweck"], min_df=1)
+    spec = C.FeatureSpec(text=["zweck"], min_df=1, max_df=1.0)
     fitted = C.fit(small, "politikbereich", "Linear SVC", spec, {"max_iter": 10, "C": 1.0})
     out = C.predict(fitted.pipeline, _score_rows(spark), "Linear SVC", ["row_id"]).collect()
     assert len(out) == 4 and all(r["confidence"] is None for r in out)
@@ -152,3 +152,20 @@ def test_holdout_and_batch_scores_agree(spark, sf001):
     met = TR.metric_dicts(on_test, "model")[model]
     assert abs(met["accuracy"] - held["test_accuracy"]) < 1e-9
     assert abs(met["macro_f1"] - held["test_macro_f1"]) < 1e-9
+
+
+def test_model_features_equal_long_tfidf(spark, sf001):
+    train = TR.train_rows(spark, sf001)
+    spec = C.FeatureSpec(text=["zweck"])
+    feats = C.fitted_features(train, spec)
+    names = C.feature_names(feats, spec)
+    got = {(r["row_id"], names[i]): v for r in feats.transform(TR.model_rows(spark, sf001)).select("row_id", "features").collect()
+           for i, v in zip(r["features"].indices.tolist(), r["features"].values.tolist())}
+    want = {(r["row_id"], f"zweck:{r['term']}"): r["weight"] for r in TR.modeling.tfidf_features(spark, sf001).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_terms_of_every_row_stay_in_the_vocabulary(spark):
+    rows = spark.createDataFrame([("alle alle",), ("alle eins",), ("alle zwei",)], "t STRING")
+    feats = C.fitted_features(rows, C.FeatureSpec(text=["t"], min_df=1, max_df=1.0))
+    assert "t:alle" in C.feature_names(feats, C.FeatureSpec(text=["t"]))
