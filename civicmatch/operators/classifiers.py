@@ -309,6 +309,14 @@ def fit_on_matrix(feats: PipelineModel, labels: list[str], matrix: DataFrame, mo
                   time.perf_counter() - start)
 
 
+def fit_together(train: DataFrame, label: str, model: str, spec: FeatureSpec, params: dict | None = None) -> Fitted:
+    """fit_features and fit_on_matrix for a single model."""
+    feats, labels, matrix = fit_features(train, label, spec)
+    fitted = fit_on_matrix(feats, labels, matrix, model, spec, params)
+    matrix.unpersist()
+    return fitted
+
+
 def predict(pipeline: PipelineModel | Transformer, rows: DataFrame, model_name: str, keep: list[str]) -> DataFrame:
     """keep columns + predicted + confidence (highest class probability for
     probabilistic models, NULL for margin models)."""

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Slope of each loss at a margin, and the largest change of that slope.
 _WIDTH = 0.1  # the hinge is rounded over this part of its corner
@@ -49,27 +50,42 @@ def _sparse(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return row, column, values.flatten().to_numpy()
 
 
-def _pulled(matrix: DataFrame, point: np.ndarray, push: Callable, change: Callable = np.asarray) -> np.ndarray:
-    """Sum over all rows of features times push(scores, labels, weights); the last feature is a constant 1.
+def _blocks(vectors: pa.StructArray, width: int, change: Callable = np.asarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Rows, the features that they use, and these features' values as a dense matrix; the last feature is a constant 1."""
+    for start in range(0, len(vectors), 512):
+        part = pa.concat_arrays([vectors[start:start + 512]])
+        row, column, value = _sparse(part)
+        used, place = np.unique(column, return_inverse=True)
+        block = np.zeros((len(part), len(used) + 1), "f4")
+        block[row, place], block[:, -1] = change(value), 1
+        yield slice(start, start + len(part)), np.r_[used, width - 1], block
 
-    `change` is applied to the features first.
-    """
+
+def _added(parts: DataFrame, tasks: int) -> np.ndarray:
+    """The sum of one array of floats per task, in a tree of 32 branches, so that the driver adds up at most 32."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(part.as_buffer(), "f4") for batch in batches for part in batch.column(0))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()] if isinstance(total, np.ndarray) else [], pa.binary())], names=["part"])
+
+    while tasks > 32:
+        tasks = -(-tasks // 32)
+        parts = parts.repartition(tasks).mapInArrow(add, "part binary")
+    return sum(np.frombuffer(part.as_buffer(), "f4") for part in parts.toArrow().column(0))
+
+
+def _pulled(matrix: DataFrame, point: np.ndarray, push: Callable, tasks: int, change: Callable = np.asarray) -> np.ndarray:
+    """Sum over all rows of features times push(scores, labels, weights); `change` is applied to the features first."""
     shared = matrix.sparkSession.sparkContext.broadcast(point)
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, total = shared.value, np.zeros_like(shared.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                rows = batch.slice(start, 512)
-                row, column, value = _sparse(pa.concat_arrays([rows.column(0)]))
-                used, place = np.unique(column, return_inverse=True)
-                block = np.zeros((rows.num_rows, len(used) + 1), "f4")
-                block[row, place], block[:, -1] = change(value), 1
-                used = np.r_[used, len(at) - 1]
-                total[used] += block.T @ push(block @ at[used], rows.column(1).to_numpy(), rows.column(2).to_numpy()).astype("f4")
+            labels, weights = (batch.column(i).to_numpy() for i in (1, 2))
+            for rows, used, block in _blocks(batch.column(0), len(at), change):
+                total[used] += block.T @ push(block @ at[used], labels[rows], weights[rows]).astype("f4")
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
 
-    sums = matrix.mapInArrow(part, "part binary").rdd.map(lambda r: np.frombuffer(r[0], "f4")).treeReduce(np.add)
+    sums = _added(matrix.mapInArrow(part, "part binary"), tasks)
     shared.destroy()
     return sums.reshape(point.shape)
 
@@ -81,7 +97,7 @@ def fit_linear(matrix: DataFrame, label: str, weight: str, classes: int, models:
     """
     rows = matrix.select("features", F.col(label).cast("double"), F.col(weight).cast("double"))
     totals = np.array(rows.agg(F.count("*"), F.sum(weight)).first(), "f8")  # plain and weighted
-    width = rows.select("features").first()[0].size
+    width, tasks = rows.select("features").first()[0].size, rows.rdd.getNumPartitions()
     slopes = [LOSSES[m.loss][0] for m in models]
     balanced = [m.balanced for m in models]
 
@@ -93,7 +109,7 @@ def fit_linear(matrix: DataFrame, label: str, weight: str, classes: int, models:
     # Each feature has a step of its own: the curvature along it is at most the sum over its rows of its value
     # times all values of the row, so rare features take long steps. Rows count plain and weighted.
     ones = np.ones((width + 1, 2), "f4")
-    bend = _pulled(rows, ones, lambda s, _, w: s * np.c_[np.ones(len(w)), w], np.abs) / totals
+    bend = _pulled(rows, ones, lambda s, _, w: s * np.c_[np.ones(len(w)), w], tasks, np.abs) / totals
 
     spread = lambda values: np.repeat(np.array(values, "f4"), classes)
     l2, l1 = spread([m.l2 for m in models]), spread([m.l1 for m in models])
@@ -102,7 +118,7 @@ def fit_linear(matrix: DataFrame, label: str, weight: str, classes: int, models:
     now = ahead = np.zeros((width + 1, classes * len(models)), "f4")
     age = np.ones(now.shape[1], "f4")
     for _ in range(steps):
-        new = ahead - step * (_pulled(rows, ahead, push) / n + l2 * ahead)
+        new = ahead - step * (_pulled(rows, ahead, push, tasks) / n + l2 * ahead)
         if l1.any():
             new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - step[:-1] * l1, 0)
         # A model whose momentum points uphill starts to gather it anew.
@@ -111,3 +127,19 @@ def fit_linear(matrix: DataFrame, label: str, weight: str, classes: int, models:
         ahead = (new + (older - 1) / age * (new - now)).astype("f4")
         now = new
     return [(part[:-1].T.astype("f8"), part[-1].astype("f8")) for part in np.split(now, len(models), axis=1)]
+
+
+def predicted(rows: DataFrame, fits: list[tuple[np.ndarray, np.ndarray]], name: str = "predictions") -> DataFrame:
+    """Adds an array with the class number that each model predicts: the highest score, ties to the smallest number."""
+    stacked = np.hstack([np.c_[weights, intercepts].T for weights, intercepts in fits]).astype("f4")
+    shared, models = rows.sparkSession.sparkContext.broadcast(stacked), len(fits)
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def best(vectors: pa.Array) -> pa.Array:
+        at = shared.value
+        found = np.zeros((len(vectors), models), "i4")
+        for part, used, block in _blocks(vectors, len(at)):
+            found[part] = (block @ at[used]).reshape(len(block), models, -1).argmax(axis=2)
+        return pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), models).cast(pa.list_(pa.int32()))
+
+    return rows.withColumn(name, best("features"))

@@ -20,18 +20,21 @@ import re
 import time
 import uuid
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IndexToString, VectorAssembler, VectorSlicer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicmatch.operators import classifiers as C
 from civicmatch.operators import metrics as M
+from civicmatch.operators.linear import fit_linear, predicted
 from civicmatch.operators.tfidf import fit_vocabulary, tfidf_long, word_terms
 from civicmatch.plans import modeling
 from civicmatch.plans.grants import combined_text, ingested, labelled_text_column
 from civicmatch.session import fresh_output, stage, work_dir
+from civicmatch.sources.tables import read_table, saved_table
 
 LABEL = modeling.LABEL
 ALL_TEXT = ["name", "geber", "art", "anschrift", "zweck"]
@@ -111,9 +114,17 @@ def run_log_path(spark: SparkSession) -> str:
 def append_run_log(spark: SparkSession, run_id: str, stage_name: str, model: str, sig: str,
                    metrics: dict, params: dict, fold: int | None = None, trial: int | None = None) -> None:
     """Appends one long row per metric (a handful of rows per call)."""
+    write_log(spark, log_entries(run_id, stage_name, model, sig, metrics, params, fold, trial))
+
+
+def log_entries(run_id: str, stage_name: str, model: str, sig: str, metrics: dict, params: dict,
+                fold: int | None = None, trial: int | None = None) -> list[tuple]:
     now = dt.datetime.now(dt.timezone.utc)
-    rows = [(run_id, stage_name, model, sig, fold, trial, k, float(v), json.dumps(params, sort_keys=True), now)
+    return [(run_id, stage_name, model, sig, fold, trial, k, float(v), json.dumps(params, sort_keys=True), now)
             for k, v in metrics.items() if v is not None]
+
+
+def write_log(spark: SparkSession, rows: list[tuple]) -> None:
     if rows:
         spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(run_log_path(spark))
 
@@ -140,12 +151,13 @@ def registry_path(spark: SparkSession) -> str:
     return work_dir(spark, "models") + "/registry"
 
 
-def save_model(spark: SparkSession, fitted: C.Fitted, source: str, data_dir: str) -> str:
+def save_model(spark: SparkSession, fitted: C.Fitted, source: str, data_dir: str, signature: str | None = None) -> str:
     """Saves the pipeline under '<slug>-<signature>-<run>' and registers it."""
-    folder = f"{work_dir(spark, 'models')}/{slug(fitted.model_name)}-{fitted.signature}-{uuid.uuid4().hex[:8]}"
+    signature = signature or fitted.signature
+    folder = f"{work_dir(spark, 'models')}/{slug(fitted.model_name)}-{signature}-{uuid.uuid4().hex[:8]}"
     fitted.pipeline.write().save(folder)
     model_type = "LinearSVCModel" if fitted.model_name in C.MARGIN_MODELS else type(fitted.pipeline.stages[-2]).__name__
-    row = [(fitted.model_name, model_type, fitted.signature, folder, source, data_dir,
+    row = [(fitted.model_name, model_type, signature, folder, source, data_dir,
             json.dumps({"params": fitted.params, "features": fitted.spec.as_dict()}, sort_keys=True),
             dt.datetime.now(dt.timezone.utc))]
     spark.createDataFrame(row, REGISTRY_SCHEMA).write.mode("append").parquet(registry_path(spark))
@@ -154,10 +166,7 @@ def save_model(spark: SparkSession, fitted: C.Fitted, source: str, data_dir: str
 
 def saved_models(spark: SparkSession, data_dir: str) -> list[dict]:
     """Latest saved artefact per model name trained on `data_dir`."""
-    try:
-        reg = spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path(spark))
-    except Exception:  # no model saved yet
-        return []
+    reg = saved_table(spark, registry_path(spark), REGISTRY_SCHEMA)
     latest = (reg.where(F.col("data_dir") == data_dir).groupBy("model_name")
               .agg(F.max_by(F.struct(*REGISTRY_SCHEMA.names), "saved_at").alias("m")).select("m.*"))
     return [r.asDict() for r in latest.orderBy("model_name").collect()]
@@ -218,9 +227,9 @@ def train_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_inputs(rows: DataFrame) -> DataFrame:
-    """Adds the derived inputs some pipelines read (labelled text line, log
-    amount), so any saved model can score plain grant rows."""
-    return rows.withColumns({"text": labelled_text_column(),
+    """Adds the derived inputs some pipelines read (labelled text line, combined
+    text, log amount), so any saved model can score plain grant rows."""
+    return rows.withColumns({"text": labelled_text_column(), "combined_text": combined_text(),
                              "betrag_log": F.when(F.col("betrag") >= 0, F.log1p("betrag"))})
 
 
@@ -242,17 +251,41 @@ def train_ngram_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.predict(fitted.pipeline, lines.where(F.col("split") == "test"), "Ngram Softmax", ["row_id"])
 
 
+def fit_forest(train: DataFrame, spec: C.FeatureSpec, trees: int = 60, slice_size: int = 4096,
+               seed: int = 42) -> tuple[C.Fitted, dict[str, float]]:
+    """A random forest over all features, and the importance of each by name.
+
+    A forest keeps a number per row and feature in memory. So the terms are dealt at random over slices of at most
+    `slice_size`, every slice gets the other features too and grows its part of the trees, and all trees vote.
+    """
+    name, start = "Random Forest (balanced)", time.perf_counter()
+    feats, labels, matrix = C.fit_features(train, LABEL, spec)
+    names = C.feature_names(feats, spec)
+    terms = [i for i, n in enumerate(names) if n.startswith(tuple(f"{c}:" for c in spec.text))]
+    slices = np.array_split(np.random.default_rng(seed).permutation(terms), max(1, -(-len(terms) // slice_size)))
+    stages, weights = [], np.zeros(len(names))
+    for i, part in enumerate(slices):
+        used = sorted({*part.tolist(), *range(len(names))} - ({*terms} - {*part.tolist()}))
+        cut = VectorSlicer(inputCol="features", outputCol=f"slice{i}", indices=used)
+        forest = C.estimator(name, {"trees": -(-trees // len(slices)), "seed": seed + i}, 0).setFeaturesCol(f"slice{i}").setLabelCol(
+            C.LABEL_INDEX).setPredictionCol(f"vote{i}").setRawPredictionCol(f"raw{i}").setProbabilityCol(f"share{i}")
+        stages += [cut, forest.fit(cut.transform(matrix))]
+        weights[used] += stages[-1].featureImportances.toArray()
+    matrix.unpersist()
+    votes = C.linear_model(train.sparkSession, np.hstack([np.eye(len(labels))] * len(slices)), np.zeros(len(labels)))
+    stages += [VectorAssembler(inputCols=[f"share{i}" for i in range(len(slices))], outputCol="shares"), votes.setFeaturesCol("shares"),
+               IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)]
+    fitted = C.Fitted(name, spec, {"trees": trees}, PipelineModel(feats.stages + stages), time.perf_counter() - start)
+    return fitted, dict(zip(names, (weights / (weights.sum() or 1.0)).tolist()))
+
+
 def train_tree_ensemble(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Class-balanced random forest on purpose and name TF-IDF, one-hot giver
     and kind, year and log amount; writes the feature-importance table."""
     train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
-    fitted = C.fit(train, LABEL, "Random Forest (balanced)", TREE_FEATURES, {})
+    fitted, importance = fit_forest(train, TREE_FEATURES)
     save_model(spark, fitted, "train_tree_ensemble", data_dir)
-    importances = fitted.pipeline.stages[-2].featureImportances.toArray()
-    names = C.feature_names(fitted.pipeline, TREE_FEATURES)
-    total = float(importances.sum()) or 1.0
-    table = spark.createDataFrame([(n, float(v) / total) for n, v in zip(names, importances) if v > 0],
-                                  "feature STRING, importance DOUBLE")
+    table = spark.createDataFrame([(n, v) for n, v in importance.items() if v > 0], "feature STRING, importance DOUBLE")
     path = fresh_output(spark, "train_tree_ensemble", "feature_importance")
     table.write.parquet(path)
     for r in spark.read.parquet(path).orderBy(F.desc("importance"), "feature").limit(top).collect():
@@ -348,10 +381,35 @@ def feature_set_ablation(spark: SparkSession, data_dir: str, model: str = "Compl
 
 # ------------------------------------------------------------------ end-to-end job
 
-POLICY_TRIALS = [{"alpha": a} for a in (0.03, 0.1, 0.3, 1.0)]
+def labels_of(numbers: Column, labels: list[str]) -> Column:
+    """The labels of an array of class numbers."""
+    return F.transform(numbers, lambda i: F.get(F.array(*map(F.lit, labels)), i))
+
+
+def fold_predictions(rows: DataFrame, fold: int, spec: C.FeatureSpec, models: list[tuple[str, dict]],
+                     steps: int = 15) -> DataFrame:
+    """Rows of one fold with `votes`, the label that each margin model predicts after a fit on the other folds."""
+    feats, labels, matrix = C.fit_features(rows.where(F.col("fold") != fold), LABEL, spec)
+    n = matrix.count()
+    fits = fit_linear(matrix, C.LABEL_INDEX, C.WEIGHT, len(labels), [C.estimator(m, p, n) for m, p in models], steps)
+    matrix.unpersist()
+    scored = predicted(feats.transform(rows.where(F.col("fold") == fold)), fits)
+    return scored.select("row_id", "fold", LABEL, labels_of(F.col("predictions"), labels).alias("votes"))
+
+
+def macro_f1_by_fold(votes: DataFrame) -> dict[tuple[int, int], float]:
+    """{(model number, fold): macro-F1} of rows with an array of predicted labels."""
+    each = votes.select("fold", LABEL, F.posexplode("votes").alias("model", "predicted")).select(
+        F.struct("model", "fold").alias("group"), LABEL, "predicted")
+    found = M.summary_metrics(M.label_stats(M.confusion_counts(each, "group", LABEL, "predicted")))
+    return {(r["group"]["model"], r["group"]["fold"]): r["macro_f1"] for r in found.collect()}
 
+POLICY_FEATURES = C.FeatureSpec(text=["combined_text"])
+POLICY_TRIALS = [{"C": c} for c in (0.1, 0.3, 1.0, 3.0)]
+RECORDED = f"run_id STRING, data_dir STRING, row_id BIGINT, {LABEL} STRING, predicted STRING"
 
-def train_policy_classifier(spark: SparkSession, data_dir: str, model: str = "Complement Naive Bayes",
+
+def train_policy_classifier(spark: SparkSession, data_dir: str, model: str = "Linear SVC (balanced)",
                             trials: list[dict] | None = None) -> DataFrame:
     """Whole training job: class filter, split and folds, trials chosen by
     mean fold macro-F1 on training rows only, refit, test evaluation, saved
@@ -360,19 +418,18 @@ def train_policy_classifier(spark: SparkSession, data_dir: str, model: str = "Co
     if len(trials) > 20:
         raise ValueError("at most 20 trials")
     modeling.check_classes(modeling.class_counts(ingested(spark, data_dir)))
-    rows = model_rows(spark, data_dir)
+    rows = model_inputs(model_rows(spark, data_dir))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    fold_numbers(train)
     run_id = new_run_id()
-    scores = []
-    for i, params in enumerate(trials, start=1):
-        results, _ = cross_validated(spark, train, [model], LINEAR_FEATURES, {model: params})
-        mean = sum(r["val_macro_f1"] for r in results) / len(results)
-        append_run_log(spark, run_id, "trial", model, results[0]["signature"], {"objective_value": mean},
-                       params, trial=i)
-        scores.append((mean, -i, params))
-    best_mean, _, best = max(scores, key=lambda s: (s[0], s[1]))
-    fitted = C.fit(train, LABEL, model, LINEAR_FEATURES, best)
+    scores, folds = {}, fold_numbers(train)
+    for fold in folds:
+        scores |= macro_f1_by_fold(fold_predictions(train, fold, POLICY_FEATURES, [(model, p) for p in trials]))
+    means = [sum(scores[i, f] for f in folds) / len(folds) for i in range(len(trials))]
+    write_log(spark, [entry for i, params in enumerate(trials) for entry in log_entries(
+        run_id, "trial", model, C.signature(model, POLICY_FEATURES, params), {"objective_value": means[i]}, params, trial=i + 1)])
+    best_mean = max(means)
+    best = trials[means.index(best_mean)]
+    fitted = C.fit_together(train, LABEL, model, POLICY_FEATURES, best)
     folder = save_model(spark, fitted, "train_policy_classifier", data_dir)
     pred = stage(C.predict(fitted.pipeline, test, model, KEEP).withColumn("model", F.lit(model)),
                  "train_policy_classifier", "predictions")
@@ -387,9 +444,30 @@ def train_policy_classifier(spark: SparkSession, data_dir: str, model: str = "Co
                "cv_macro_f1": best_mean, "model_folder": folder, "trials": len(trials)} | test_metrics
     spark.createDataFrame([(json.dumps(summary, sort_keys=True),)], "value STRING").write.text(
         fresh_output(spark, "train_policy_classifier", "run_summary"))
+    pred.select(F.lit(run_id).alias("run_id"), F.lit(data_dir).alias("data_dir"), "row_id", LABEL, "predicted").write.mode(
+        "append").parquet(work_dir(spark, "train_policy_classifier") + "/runs")
     return pred.select("row_id", "predicted")
 
 
+def recorded_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of every recorded run of train_policy_classifier on this folder; without any, the job runs first."""
+    path = work_dir(spark, "train_policy_classifier") + "/runs"
+    runs = lambda: saved_table(spark, path, RECORDED).where(F.col("data_dir") == data_dir)
+    if runs().isEmpty():
+        train_policy_classifier(spark, data_dir)
+    return M.confusion_counts(runs(), "run_id", LABEL, "predicted")
+
+
+def train_policy_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per policy area of every recorded run, with accuracy and averages."""
+    return M.report(M.label_stats(recorded_confusion(spark, data_dir))).withColumnRenamed("group", "run_id")
+
+
+def train_policy_classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True against predicted policy areas of every recorded run."""
+    return M.confusion_long(recorded_confusion(spark, data_dir)).withColumnRenamed("group", "run_id")
+
+
 # ------------------------------------------------------------------ saved models
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, models: list[str] | None = None) -> DataFrame:
@@ -437,13 +515,8 @@ def score_grants(spark: SparkSession, data_dir: str, model: str = "Complement Na
 def model_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved artefacts (folder, type, source job) next to the latest hold-out
     results per model from the published run log and this library's own."""
-    from civicmatch.sources.tables import read_table
     logs = read_table(spark, data_dir, "run_log").select(*RUN_LOG_SCHEMA.names).withColumn("log", F.lit("input"))
-    try:
-        own = spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_path(spark)).withColumn("log", F.lit("own"))
-        logs = logs.unionByName(own)
-    except Exception:  # nothing logged yet
-        pass
+    logs = logs.unionByName(saved_table(spark, run_log_path(spark), RUN_LOG_SCHEMA).withColumn("log", F.lit("own")))
     holdout = logs.where((F.col("stage") == "holdout") & F.col("metric").isin("test_accuracy", "test_macro_f1"))
     latest = holdout.groupBy(F.lower(F.trim("model")).alias("model_key"), "metric").agg(
         F.max_by("value", "logged_at").alias("value"), F.max("logged_at").alias("evaluated_at"),

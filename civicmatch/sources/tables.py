@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The ten columns of a published grant record.
 GRANT_COLUMNS = [
@@ -27,6 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def saved_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table that earlier runs may have written; without any rows if none did."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], what: str = "columns") -> None:
     """Fail with the sorted list of missing column names."""
     missing = sorted(set(columns) - set(df.columns))
