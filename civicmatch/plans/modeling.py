@@ -192,15 +192,13 @@ def build_modeling_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelling table: labelled, de-duplicated rows with normalised text
     columns, standardised address, canonical recipient name and log amount;
     written once and returned from the written copy."""
-    from civicmatch.plans.resolution import standardised_recipient_names
+    from civicmatch.plans.resolution import names_by_row
     rows = stage(modeling_key_rows(spark, data_dir), "build_modeling_data", "keyed")
     dup = duplicate_map(rows)
-    names = (standardised_recipient_names(spark, data_dir).groupBy("id")
-             .agg(F.min("name_standardised").alias("name_standardised")))
+    names = names_by_row(spark, data_dir).select("row_id", "name_standardised")
     out = (rows.join(dup.where(~F.col("removed")).select("row_id"), "row_id")
-           .join(names, "id", "left")
-           .where(F.col("betrag").isNull() | (F.col("betrag") >= 0))
+           .join(names, "row_id", "left")
            .select("row_id", "id", LABEL, F.coalesce("name_standardised", "name_norm").alias("name_standardised"),
                    "geber_norm", "art_norm", "anschrift_standardised", "zweck_norm", "jahr", "betrag",
-                   F.log1p("betrag").alias("betrag_log")))
+                   F.when(F.col("betrag") >= 0, F.log1p("betrag")).alias("betrag_log")))
     return stage(out, "build_modeling_data", "modeling_data")

@@ -11,11 +11,12 @@ from civicmatch.functions.names import comparison_form, compact_comparison_form,
 from civicmatch.functions.similarity import ratio_udf
 from civicmatch.functions.text import norm_text
 from civicmatch.operators import resolution as R
+from civicmatch.operators.records import with_row_id
 from civicmatch.plans.geocode import latest_answers, standardise_addresses
-from civicmatch.plans.register import exact_name_fill_of, join_register, register_reference, unique_names_of
+from civicmatch.plans.register import join_register, register_reference, unique_names_of
 from civicmatch.session import fresh_output, stage
 from civicmatch.sources.responses import place_rows
-from civicmatch.sources.tables import read_grants, read_table
+from civicmatch.sources.tables import GRANT_COLUMNS, read_grants, read_table
 
 # Tokens ignored by blocking: frequent German function words and generic
 # organisation words.
@@ -31,9 +32,10 @@ PLACEHOLDER_ADDRESS_RE = "^\\s*['\"-]+\\s*$"
 # ---------------------------------------------------------------- base frames
 
 def grant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grant rows with normal forms, standardised address and register match."""
-    g = read_grants(spark, data_dir).select(
-        "id", "name", "anschrift", "jahr",
+    """Grant rows with normal forms, standardised address and register match. An id may stand for several
+    records, so rows are told apart by row_id."""
+    g = with_row_id(read_grants(spark, data_dir), GRANT_COLUMNS).select(
+        "row_id", "id", "name", "anschrift", "jahr",
         norm_text("name").alias("name_norm"), norm_text("empfaengerid").alias("empfaengerid_norm"))
     std = standardise_addresses(g, latest_answers(read_table(spark, data_dir, "geocode_responses")))
     joined = join_register(std, register_reference(spark, data_dir))
@@ -207,7 +209,7 @@ def placeholder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_by_name_address(rows: DataFrame) -> DataFrame:
     """Missing ids from (compact name, standardised address) keys that carry
-    exactly one known id; output id, recovered_id, method, confidence."""
+    exactly one known id; output row_id, id, recovered_id, method, confidence."""
     keyed = rows.withColumn("name_comparison_compact", compact_comparison_form(F.col("name_norm")))
     known = (keyed.where(F.col("empfaengerid_norm").isNotNull() & F.col("name_comparison_compact").isNotNull()
                          & F.col("anschrift_standardised").isNotNull())
@@ -217,12 +219,12 @@ def recover_by_name_address(rows: DataFrame) -> DataFrame:
     missing = placeholder_flags(keyed.where(F.col("empfaengerid_norm").isNull())).where(~F.col("placeholder"))
     return (missing.join(known, (F.col("name_comparison_compact") == F.col("_k1"))
                          & (F.col("anschrift_standardised") == F.col("_k2")))
-            .select("id", "recovered_id", F.lit("exact_name_address").alias("method"),
+            .select("row_id", "id", "recovered_id", F.lit("exact_name_address").alias("method"),
                     F.lit(0.99).alias("confidence")))
 
 
 def missing_id_recovery_by_name_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recover_by_name_address(grant_rows(spark, data_dir))
+    return recover_by_name_address(grant_rows(spark, data_dir)).drop("row_id")
 
 
 def recover_by_place_address(spark: SparkSession, rows: DataFrame, reference: DataFrame,
@@ -230,12 +232,12 @@ def recover_by_place_address(spark: SparkSession, rows: DataFrame, reference: Da
     """Missing ids from blocked register candidates whose cached place address
     has the grant's postcode and house number and a similar street."""
     missing = placeholder_flags(_missing_rows(rows)).where(~F.col("placeholder"))
-    missing = missing.join(first_recovery.select("id").distinct(), "id", "left_anti")
+    missing = missing.join(first_recovery.select("row_id"), "row_id", "left_anti")
     cands = blocked_candidates(missing.select("name_comparison_compact"), reference)
     place = (places.where(F.col("formatted_address").isNotNull())
              .select(norm_text("entity_id_candidate").alias("entity_id_official"), "place_rank",
                      address_components(F.col("formatted_address")).alias("pc")))
-    grant_side = missing.select("id", "name_comparison_compact",
+    grant_side = missing.select("row_id", "id", "name_comparison_compact",
                                 address_components(F.col("anschrift_standardised")).alias("gc"))
     pairs = (grant_side.join(cands, "name_comparison_compact").join(place, "entity_id_official"))
     pairs = pairs.where((F.col("gc.postal_code") == F.col("pc.postal_code"))
@@ -244,32 +246,31 @@ def recover_by_place_address(spark: SparkSession, rows: DataFrame, reference: Da
                .withColumn("street_ratio", ratio_udf(F.col("s1"), F.col("s2"))))
     matched = (pairs.join(streets, (F.col("gc.street") == F.col("s1")) & (F.col("pc.street") == F.col("s2")))
                .where(F.col("street_ratio") >= 0.85))
-    unique = matched.groupBy("id").agg(F.count_distinct("entity_id_official").alias("_ids")).where("_ids = 1")
-    best = Window.partitionBy("id").orderBy("candidate_rank", "place_rank")
-    found = matched.join(unique.select("id"), "id").withColumn("_rn", F.row_number().over(best)).where("_rn = 1")
-    return (missing.select("id").join(found, "id")  # a grant that was published twice is recovered twice
-            .select("id", F.col("entity_id_official").alias("recovered_id"), "candidate_rank", "place_rank",
-                    F.lit("place_address").alias("method"), F.lit(0.95).alias("confidence")))
+    unique = matched.groupBy("row_id").agg(F.count_distinct("entity_id_official").alias("_ids")).where("_ids = 1")
+    best = Window.partitionBy("row_id").orderBy("candidate_rank", "place_rank")
+    found = matched.join(unique.select("row_id"), "row_id").withColumn("_rn", F.row_number().over(best)).where("_rn = 1")
+    return found.select("row_id", "id", F.col("entity_id_official").alias("recovered_id"), "candidate_rank", "place_rank",
+                        F.lit("place_address").alias("method"), F.lit(0.95).alias("confidence"))
 
 
 def place_address_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = grant_rows(spark, data_dir)
     return recover_by_place_address(spark, rows, register_reference(spark, data_dir),
                                     place_rows(read_table(spark, data_dir, "place_responses")),
-                                    recover_by_name_address(rows))
+                                    recover_by_name_address(rows)).drop("row_id")
 
 
 def recovery_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grant row without id with the first recovery step that fills it."""
     rows = grant_rows(spark, data_dir)
     ref = register_reference(spark, data_dir)
-    fill = exact_name_fill_of(rows, unique_names_of(ref)).select("id", F.lit(1).alias("f1")).distinct()
+    fill = unique_names_of(ref).select(F.col("name_official_normalized").alias("name_norm"), F.lit(1).alias("f1"))
     rec1 = recover_by_name_address(rows)
     rec2 = recover_by_place_address(spark, rows, ref, place_rows(read_table(spark, data_dir, "place_responses")), rec1)
     missing = placeholder_flags(_missing_rows(rows))
-    out = (missing.join(fill, "id", "left")
-           .join(rec1.select("id", F.lit(1).alias("f2")).distinct(), "id", "left")
-           .join(rec2.select("id", F.lit(1).alias("f3")).distinct(), "id", "left"))
+    out = (missing.join(fill, "name_norm", "left")
+           .join(rec1.select("row_id", F.lit(1).alias("f2")), "row_id", "left")
+           .join(rec2.select("row_id", F.lit(1).alias("f3")), "row_id", "left"))
     cat = (F.when(F.col("f1").isNotNull(), "exact_official_name_without_id")
            .when(F.col("f2").isNotNull(), "exact_name_address")
            .when(F.col("f3").isNotNull(), "place_address")
@@ -298,16 +299,21 @@ def method_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardised_recipient_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """names_by_row without row_id."""
+    return names_by_row(spark, data_dir).drop("row_id")
+
+
+def names_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row: the canonical official name when no review is needed, else the
     normalised name; `listing` says whether the row is consistent or in review."""
     rows = outcome_rows(spark, data_dir)
     std = F.when(~F.col("needs_review"), F.col("name_canonical")).otherwise(F.col("name_norm"))
-    return rows.select("id", "name", "name_norm", "entity_id", "match_method", "needs_review",
+    return rows.select("row_id", "id", "name", "name_norm", "entity_id", "match_method", "needs_review",
                        std.alias("name_standardised"),
                        F.when(F.col("needs_review"), "review").otherwise("consistent").alias("listing"))
 
 
-RESULT_COLUMNS = ["id", "name", "name_norm", "name_official", "name_official_normalized", "empfaengerid_norm",
+RESULT_COLUMNS = ["row_id", "id", "name", "name_norm", "name_official", "name_official_normalized", "empfaengerid_norm",
                   "entity_id_official", "id_found", "name_relation", "exact_match", "containment",
                   "weighted_ratio", "token_set_ratio", "official_token_coverage", "fuzzy_token_coverage",
                   "cosine", "acronym_match", "organisationseinheit", "entity_id", "name_canonical",
@@ -326,12 +332,9 @@ def resolve_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     rec1 = recover_by_name_address(outcome)
     rec2 = recover_by_place_address(spark, outcome, register_reference(spark, data_dir),
                                     place_rows(read_table(spark, data_dir, "place_responses")), rec1)
-    recovered = rec1.select("id", "recovered_id", "method", "confidence").unionByName(
-        rec2.select("id", "recovered_id", "method", "confidence"))
-    first = Window.partitionBy("id").orderBy(F.desc("confidence"), "recovered_id")
-    recovered = recovered.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
-    result = (outcome.join(recovered.select("id", "recovered_id", F.col("method").alias("recovery_method"),
-                                            F.col("confidence").alias("recovery_confidence")), "id", "left")
+    recovered = rec1.drop("id").unionByName(rec2.select("row_id", "recovered_id", "method", "confidence"))
+    result = (outcome.join(recovered.select("row_id", "recovered_id", F.col("method").alias("recovery_method"),
+                                            F.col("confidence").alias("recovery_confidence")), "row_id", "left")
               .withColumn("recovered_id", F.when(F.col("match_method") == "unmatched", F.col("recovered_id")))
               .withColumn("entity_id", F.coalesce("entity_id", "recovered_id")))
     filled = F.col("recovered_id").isNotNull()
