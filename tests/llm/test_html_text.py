@@ -1,5 +1,7 @@
 """Main texts of made-up pages, with a template that only its recurrence gives away."""
 
+import time
+
 from civicmatch.llm import html_text
 
 SIDE = "<div><ul><li>Home<li>About us</ul></div>"
@@ -47,3 +49,30 @@ def test_boxes_round_the_article_or_most_of_the_text_are_no_side_matter():
     assert read(f"<form id='menu'><div>the story</div>{side}</form>") == "the story"
     assert read("<aside><article>teaser</article></aside><div>a longer story</div>") == "a longer story"
     assert read("<article>the story</article><aside><article>teaser</article></aside>") == "the story"
+
+
+def test_side_matter_goes_however_long_it_is():
+    read = lambda html: html_text.Page(html).text(set())
+    remarks = "".join(f"<li><article class='comment'><p>reader {i} says a lot more than the story</article>" for i in range(30))
+    assert read(f"<article><h1>Title</h1><p>story<section class='comments'><ul>{remarks}</ul></section></article>") == "Title story"
+    assert read(f"<article>story{remarks}</article>") == "story"
+    assert read(f"<div><h1>Title</h1>story</div><div id='comments'><ul>{remarks}</ul></div>") == "Title story"
+    assert read("<article>one<p class='advert'>buy<p>two <span class=ad>buy <span>now</span> or never</span>three</article>") == "one two three"
+    assert read("<article><ul><li class='sponsored'>buy<li>item</ul><p class=ad>buy</article>") == "item"
+
+
+def test_page_without_an_article():
+    read = lambda html: html_text.Page(html).text(set())
+    assert read("<header><h1>Site</h1>slogan</header><div><p>the story</div><footer>foot</footer>") == "the story"
+    assert read("<a>Skip</a><div class='menu'><header>Site</header><h1>Title</h1><p>the story<div class='ads'>buy</div></div>") == "Title the story"
+    assert read("<div class='no-sidebar'>the story</div>and more") == "the story and more"
+
+
+def test_broken_and_deeply_nested_markup_takes_linear_time():
+    start = time.process_time()
+    assert len(html_text.Page("<a " * 350_000).text(set())) == 350_000 * 3 - 1
+    assert html_text.Page("<a =\"<a\" " * 100_000 + "<p>x").text(set()) == "x"
+    assert html_text.Page("<script>" + "</script " * 100_000).text(set()) == ""
+    deep = html_text.Page("<div>" * 50_000 + "x" * 500_000)
+    assert len(deep.subtrees()) == 50_000 and len(deep.text({1})) == 500_000
+    assert time.process_time() - start < 10
