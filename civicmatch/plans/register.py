@@ -101,6 +101,45 @@ def register_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
                             read_table(spark, data_dir, "org_register"))
 
 
+def changes_of(before: DataFrame, after: DataFrame, grants: DataFrame) -> DataFrame:
+    """What became of every register entry between a snapshot and newly read pages.
+
+    An entry that is missing is gone only if its page was read; otherwise it is unread.
+    """
+    newest = keep_latest(after, ["transparenz_detail_id"], [F.desc_nulls_last("source_page"), F.desc("page_id")])
+    fields = {"name": "name", "empfaengerid": "empfaengerid", "letzte_datenaktualisierung": "updated"}
+
+    def side(df: DataFrame, suffix: str) -> DataFrame:
+        return df.select("transparenz_detail_id", F.lit(True).alias(f"in_{suffix}"), norm_text("empfaengerid").alias(f"id_{suffix}"),
+                         *(F.col(c).alias(f"{new}_{suffix}") for c, new in fields.items()))
+
+    read = after.select(F.col("source_page").alias("page"), F.lit(True).alias("page_read")).distinct()
+    old = side(before, "before").join(before.select("transparenz_detail_id", "source_page"), "transparenz_detail_id")
+    old = old.join(read, old["source_page"].eqNullSafe(read["page"]), "left").drop("source_page", "page")
+    both = old.join(side(newest, "after"), "transparenz_detail_id", "full")
+    plain = lambda c: F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
+    same = (plain("name_before").eqNullSafe(plain("name_after"))
+            & F.col("id_before").eqNullSafe(F.col("id_after")))
+    change = (F.when(F.col("in_before").isNull(), "new")
+              .when(F.col("in_after").isNull(), F.when(F.col("page_read"), "gone").otherwise("unread"))
+              .when(~same, "changed")
+              .when(~F.col("updated_before").eqNullSafe(F.col("updated_after")), "updated").otherwise("same"))
+    counts = (grants.where("empfaengerid IS NOT NULL").groupBy("empfaengerid").agg(F.count("*").alias("n"))
+              .groupBy(norm_text("empfaengerid").alias("id")).agg(F.sum("n").alias("n")))
+    other = F.when(~F.col("id_after").eqNullSafe(F.col("id_before")), F.col("id_after"))
+    both = both.withColumns({"change": change, "id_after": other})
+    for suffix in ("before", "after"):
+        both = left_lookup(both, counts.select("id", F.col("n").alias(f"n_{suffix}")), f"id_{suffix}", "id")
+    return both.select(
+        "transparenz_detail_id", "change", *(f"{new}_{suffix}" for new in fields.values() for suffix in ("before", "after")),
+        (F.coalesce("n_before", F.lit(0)) + F.coalesce("n_after", F.lit(0))).alias("grant_rows"))
+
+
+def register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, changed and missing register entries, and the number of grant rows that each concerns."""
+    return changes_of(register_snapshot(spark, data_dir), register_page_records(spark, data_dir), read_grants(spark, data_dir))
+
+
 REGISTER_SNAPSHOT_SQL = """
 SELECT transparenz_detail_id, name, empfaengerid, letzte_datenaktualisierung, detail_url,
        source_page, crawled_at

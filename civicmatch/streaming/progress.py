@@ -3,10 +3,11 @@ chunk outputs in a shared folder (any Hadoop file system)."""
 
 from __future__ import annotations
 
-import hashlib
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -17,9 +18,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(*frames: DataFrame) -> str:
-    """Short hash of the files behind the given scans: same input, same state."""
-    files = sorted(f for df in frames for f in df.inputFiles())
-    return hashlib.md5("\n".join(files).encode("utf-8")).hexdigest()[:16]
+    """Hash of the names, sizes and times of the files behind the given scans.
+
+    The same files give the same state; a file that was written anew under its
+    old name counts as new input.
+    """
+    files = sorted({unquote(f) for df in frames for f in df.inputFiles()})
+    if not files:
+        return "empty"
+    found = frames[0].sparkSession.read.format("binaryFile").load(files)
+    row = found.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.bit_xor("h"), F.count("h")).first()
+    return f"{row[0] & (1 << 64) - 1:016x}-{row[1]}"
 
 
 def read_progress(spark: SparkSession, state_dir: str, schema: str) -> list[dict]:

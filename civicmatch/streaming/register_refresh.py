@@ -1,8 +1,9 @@
 """Resumable register refresh: extract listing pages chunk by chunk, record
 progress after every chunk, and upsert the new entries into the snapshot.
 
-A stopped run resumes after the last recorded chunk; the result depends only
-on the inputs, so a rerun or a resumed run yields the same rows.
+The pages are written once, sorted into chunks, so that each chunk reads only
+its own. A stopped run resumes after the last recorded chunk; the result depends
+only on the inputs, so a rerun or a resumed run yields the same rows.
 """
 
 from __future__ import annotations
@@ -19,44 +20,45 @@ from civicmatch.streaming.progress import (
 )
 
 
-PROGRESS_SCHEMA = "current_page int, total_pages int, rows bigint, complete boolean, chunk_path string"
+PROGRESS_SCHEMA = "chunk int, current_page int, total_pages int, rows bigint, complete boolean, chunk_path string"
+PAGES = -2  # the record of the pages themselves
+UNNUMBERED = -1  # the chunk of pages whose URL has no page number
 
 
 def refresh_register(spark: SparkSession, pages: DataFrame, register: DataFrame,
                      state_dir: str | None = None, chunk_pages: int = 25,
                      stop_after_chunks: int | None = None) -> DataFrame:
+    """Entries of all pages, whatever their number, in place of the stored ones with the same detail id."""
     total = last_page(pages).first()["last_page"]  # fails when no pager link exists
     state = state_dir or f"{work_dir(spark, 'register_crawl')}/{input_fingerprint(pages, register)}"
-    done = read_progress(spark, state, PROGRESS_SCHEMA)
-    done_upto = max((r["current_page"] for r in done), default=0)
-    chunk_paths = [r["chunk_path"] for r in sorted(done, key=lambda r: r["current_page"])]
-    rows = max((r["rows"] for r in done), default=0)
+    done = {r["chunk"]: r for r in read_progress(spark, state, PROGRESS_SCHEMA)}
 
-    seite = F.try_parse_url("url", F.lit("QUERY"), F.lit("seite")).try_cast("int")
-    max_page = pages.agg(F.max(seite)).first()[0] or 0
-    end_page = max(total, max_page)
-    chunks_run = 0
-    for start in range(done_upto + 1, end_page + 1, chunk_pages):
-        end = min(start + chunk_pages - 1, end_page)
-        path = attempt_path(state, f"pages_{start:07d}_{end:07d}")
-        # Only the pages of this chunk are parsed (the page number is in the url).
-        wanted = seite.between(start, end)
-        if end == end_page:
-            wanted = (seite >= start) | seite.isNull()
-        part = page_records(pages.where(wanted))
-        part.write.parquet(path)
+    def record(chunk: int, path: str, page: int | None, rows: int, complete: bool) -> None:
+        done[chunk] = {"chunk": chunk, "current_page": page, "total_pages": total, "rows": rows,
+                       "complete": complete, "chunk_path": path}
+        write_progress(spark, state, done[chunk], PROGRESS_SCHEMA)
+
+    if PAGES not in done:
+        seite = F.try_parse_url("url", F.lit("QUERY"), F.lit("seite")).try_cast("int")
+        first = pages.agg(F.min(seite)).first()[0] or 0
+        chunk = F.coalesce(F.floor((seite - first) / chunk_pages).cast("int"), F.lit(UNNUMBERED))
+        path = attempt_path(state, "pages")
+        (pages.withColumns({"seite": seite, "chunk": chunk}).repartition("chunk")
+         .write.partitionBy("chunk").parquet(path))
+        record(PAGES, path, None, 0, False)
+    stored_pages = spark.read.parquet(done[PAGES]["chunk_path"])
+    chunks = stored_pages.groupBy("chunk").agg(F.max("seite").alias("page")).orderBy("chunk").collect()
+    left = [c for c in chunks if c["chunk"] not in done]
+    rows = max(r["rows"] for r in done.values())
+    for i, (chunk, page) in enumerate(left):
+        if i == stop_after_chunks:
+            raise StopRequested(f"stopped with {len(left) - i} of {len(chunks)} chunks pending")
+        path = attempt_path(state, f"chunk_{chunk}")
+        page_records(stored_pages.where(F.col("chunk") == chunk).drop("chunk", "seite")).write.parquet(path)
         rows += spark.read.parquet(path).count()
-        chunk_paths.append(path)
-        write_progress(spark, state, {"current_page": end, "total_pages": total, "rows": rows,
-                                      "complete": end == end_page, "chunk_path": path}, PROGRESS_SCHEMA)
-        chunks_run += 1
-        if stop_after_chunks is not None and chunks_run >= stop_after_chunks and end < end_page:
-            raise StopRequested(f"stopped after page {end} of {end_page}")
+        record(chunk, path, page, rows, i == len(left) - 1)
 
-    if chunk_paths:
-        new = spark.read.parquet(*chunk_paths)
-    else:
-        new = page_records(pages.limit(0))
+    new = spark.read.parquet(*(done[c["chunk"]]["chunk_path"] for c in chunks))
     newest = keep_latest(new, ["transparenz_detail_id"],
                          [F.desc_nulls_last("source_page"), F.desc("page_id")])
     entries = newest.select(

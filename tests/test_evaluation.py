@@ -12,6 +12,7 @@ CASES = [
     (E.hard_voting, E.HARD_VOTING_SQL),
     (E.rare_class_summary, E.RARE_CLASS_SUMMARY_SQL),
     (E.prediction_coverage, E.PREDICTION_COVERAGE_SQL),
+    (E.confidence_thresholds, E.CONFIDENCE_THRESHOLDS_SQL),
 ]
 
 

@@ -164,3 +164,34 @@ def test_crawl_resumes_to_same_rows(spark, data_dir, tmp_path):
     for r in recs.itertuples():
         snap[r.transparenz_detail_id] = None
     assert len(fresh) == len(snap)
+
+
+def test_crawl_reads_pages_of_any_number_and_files_written_anew(spark, tmp_path):
+    # Made-up pages: one numbered 0, one without a number, one far on.
+    entry = lambda i, name: f'<div class="entry"><h3 class="title"><a href="/org/detail.cfm?id={i}">{name}</a></h3></div>'
+    register = spark.createDataFrame([], "transparenz_detail_id string, name string, empfaengerid string, "
+                                     "letzte_datenaktualisierung string, detail_url string, source_page int, crawled_at timestamp")
+
+    def crawl(name):
+        rows = [(1, "https://x.example/list?seite=0", entry(1, name) + '<a href="?seite=900">last</a>'),
+                (2, "https://x.example/list", entry(2, "b")), (3, "https://x.example/list?seite=900", entry(3, "c"))]
+        pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").selectExpr("*", "TIMESTAMP '2024-01-01' AS fetched_at")
+        pages.toPandas().to_parquet(tmp_path / "pages.parquet", coerce_timestamps="us")
+        scan = spark.read.parquet(str(tmp_path / "pages.parquet"))
+        return {r.transparenz_detail_id: r.name for r in refresh_register(spark, scan, register).collect()}
+
+    assert crawl("a") == {"1": "a", "2": "b", "3": "c"}
+    assert crawl("another") == {"1": "another", "2": "b", "3": "c"}
+
+
+def test_changes_between_snapshot_and_pages(spark):
+    # Made-up entries: (detail id, name, registration id, date, page).
+    columns = "transparenz_detail_id string, name string, empfaengerid string, letzte_datenaktualisierung string, source_page int"
+    before = spark.createDataFrame([("1", "A  e.V. ", "vr_1", "d", 1), ("2", "B", None, "d", 1), ("3", "C", "vr_3", "d", 1), ("4", "D", "vr_4", "d", 7),
+                                    ("5", "E", "vr_5", "d", None), ("6", "F", "vr_6", None, 2)], columns)
+    after = spark.createDataFrame([("1", "A e.V.", "VR_1", "d", 1, 1), ("2", "B", "vr_2", "d", 1, 1), ("6", "F", "vr_6", "d", 2, 2),
+                                   ("6", "old", "vr_6", "d", 1, 3), ("8", "H", None, None, 2, 2)], columns + ", page_id long")
+    grants = spark.createDataFrame([("vr_1",), (" VR_1",), ("vr_2",), ("vr_4",), (None,)], "empfaengerid string")
+    got = {r.transparenz_detail_id: (r.change, r.grant_rows) for r in RG.changes_of(before, after, grants).collect()}
+    assert got == {"1": ("same", 2), "2": ("changed", 1), "3": ("gone", 0), "4": ("unread", 1), "5": ("unread", 0),
+                   "6": ("updated", 0), "8": ("new", 0)}
