@@ -111,8 +111,12 @@ def write_bundles(pages: DataFrame, folder: str, frame_bytes: int = 1 << 18, bun
     return stage(marked.select("page_id", "url", "html", "refers_to").mapInPandas(write, INDEX), "warc", "index")
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The records that an index names, read from their frames; each frame is unpacked once."""
+def read_records(index: DataFrame, folder: str, task_bytes: int = 1 << 25) -> DataFrame:
+    """The records that an index names, read from their frames; each frame is unpacked once.
+
+    The index is tiny beside the frames, so the number of tasks follows from the
+    bytes of these: about `task_bytes` for each, and no fewer tasks than cores.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)
@@ -134,12 +138,15 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"]).astype(
                 {"page_id": "Int64", "refers_to": "Int64"})
 
-    frames = index.repartition("bundle", "frame_start").sortWithinPartitions("bundle", "frame_start", "record_start")
+    sizes = index.groupBy("bundle", "frame_start").agg(F.first("frame_bytes").alias("size"))
+    tasks = max((sizes.agg(F.sum("size")).first()[0] or 0) // task_bytes, index.sparkSession.sparkContext.defaultParallelism)
+    frames = index.repartition(tasks, "bundle", "frame_start").sortWithinPartitions("bundle", "frame_start", "record_start")
     return frames.mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in bundles and read every record back."""
-    folder = fresh_output(spark, "warc", "bundles")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(fresh_output(spark, "warc", "bundles"))
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())  # a path without a scheme is in the cluster's own file system
+    folder = store.makeQualified(path).toUri().toString()
     return read_records(write_bundles(read_table(spark, data_dir, "pages"), folder), folder).drop("html")
