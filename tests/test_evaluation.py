@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 
 from civicmatch.operators import metrics as M
+from civicmatch.operators.bootstrap import macro_f1_draws
 from civicmatch.plans import evaluation as E
 from helpers import check_against_sql
 
@@ -47,3 +49,34 @@ def test_ensemble_recommendation_rule(spark, sf001):
                key=lambda x: (x[0], [-ord(c) for c in x[1]]))
     assert row["best_model"] == best[1]
     assert row["recommendation"] == ("ensemble" if row["delta"] >= -0.01 else "single")
+
+
+def test_macro_f1_intervals_agree_with_plain_draws(spark, sf001):
+    units = E.labelled_units(spark, sf001).toPandas()
+    ids = {g: i for i, g in enumerate(units["grant_id"].unique())}
+    drawn = np.random.default_rng(1).multinomial(len(ids), np.full(len(ids), 1 / len(ids)), 1000)
+    scores = {}
+    for model, rows in units.groupby("model"):
+        weight = drawn[:, rows["grant_id"].map(ids)]
+        f1 = []
+        for label in set(rows["true_label"]) | set(rows["predicted"]):
+            true, said = (rows["true_label"] == label).to_numpy(), (rows["predicted"] == label).to_numpy()
+            marked = weight @ true.astype(int) + weight @ said.astype(int)
+            f1.append(np.where(marked > 0, 2 * (weight @ (true & said).astype(int)) / np.maximum(marked, 1), np.nan))
+        scores[model] = np.nanmean(f1, axis=0)
+    got = {r.model: r for r in E.macro_f1_intervals(spark, sf001).collect()}
+    best = min(got, key=lambda m: (-got[m].macro_f1, m))
+    assert got.keys() == scores.keys() and got[best].gap_lower == got[best].gap_upper == 0
+    for model, r in got.items():
+        for mine, plain in (((r.lower, r.upper), scores[model]), ((r.gap_lower, r.gap_upper), scores[best] - scores[model])):
+            want = np.quantile(plain, [0.025, 0.975])
+            assert np.abs(want - mine).max() <= 0.15 * (want[1] - want[0]) + 0.005, model
+
+
+def test_draws_over_many_blocks_take_every_row_once_on_average(spark):
+    # Made-up units: 300 grants, of which the model gets a third wrong.
+    units = spark.range(300).selectExpr("id AS grant_id", "'m' AS model", "concat('l', id % 50) AS true_label",
+                                        "concat('l', if(id % 3 = 0, 0, id % 50)) AS predicted")
+    one, many = (macro_f1_draws(units, 200, 7, size).toPandas()["score"] for size in (1000, 10))
+    assert len(one) == len(many) == 200 and abs(one.mean() - many.mean()) < 0.02
+    assert macro_f1_draws(units.limit(0), 5).count() == 0
