@@ -4,18 +4,22 @@ A document's 64-bit fingerprint is the majority vote of the hashes of its word
 shingles. Fingerprints within two bits of each other are linked, and linked
 documents form groups.
 
-Search: each fingerprint is cut into segments, and every member of the small
-Hamming ball round each segment is filed in a table, keyed by the member with
-the other segments in place. Two fingerprints that differ in two bits meet at
-the value halfway between them, wherever these bits lie, and no value is within
-one bit of more than 65 fingerprints. So the groups in the table stay small
-even where thousands of near copies share whole segments, each fingerprint is
-filed 65 times whatever the data, and no pairs are spelt out.
+Search: fingerprints are cut into segments and filed in one table per segment.
+Two fingerprints within two bits of each other differ in at most one bit of some
+segment, so each fingerprint looks up the small Hamming ball round each of its
+segments and compares the whole fingerprints that it finds there.
+
+Near copies by the thousand share whole segments, and comparing them all with
+each other would take ever more time. A segment value that many fingerprints
+share is therefore split by the other segments: its fingerprints are filed under
+all whole values one bit away. Any two of them that differ in two bits meet at
+the value halfway, and no value is within one bit of more than 65 fingerprints.
+So the work for each fingerprint is bounded, and no link is lost.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
@@ -59,28 +63,47 @@ def fingerprints(text: Column, shingle: int = 3) -> Column:
     return of(text)
 
 
-def fingerprint_links(found: DataFrame, max_bits: int = 2, segments: int = 4) -> DataFrame:
+def _ball(width: int, radius: int) -> list[int]:
+    """What to flip in a value of `width` bits to reach all values within `radius` bits, as signed longs."""
+    flips = [sum(1 << bit for bit in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
+    return np.array(flips, "u8").view("i8").tolist()
+
+
+def _flipped(value: str, flips: list[int]) -> Column:
+    return F.explode(F.transform(F.lit(flips), lambda flip: F.col(value).bitwiseXOR(flip)))
+
+
+def fingerprint_links(found: DataFrame, max_bits: int = 2, segments: int = 2, crowd: int = 16) -> DataFrame:
     """(a, b) links that connect all fingerprints within `max_bits` bits of each other.
 
-    `found` has one long column of distinct fingerprints. Those filed under one
-    value are linked to the smallest of them, which joins them all. `max_bits`
-    is 0 or 2: an odd distance has no value halfway.
+    `found` has one long column of distinct fingerprints; it is read several
+    times. Segment values of more than `crowd` fingerprints are split; neither
+    that number nor `segments`, a divisor of 64, changes which fingerprints are
+    connected. `max_bits` is 0 or 2: an odd distance has no value halfway.
     """
-    if max_bits not in (0, 2):
-        raise ValueError("max_bits must be 0 or 2")
+    if max_bits not in (0, 2) or BITS % segments:
+        raise ValueError("max_bits must be 0 or 2, and segments a divisor of 64")
     width = BITS // segments
-    balls = [[1 << (s * width + i) for i in range(width)] for s in range(segments)] if max_bits else []
-    flips = np.array([0, *(x for ball in balls for x in ball)], dtype="u8").view("i8").tolist()
-    value = F.col(found.columns[0])
-    filed = found.select(value.alias("a"), F.explode(F.array(*map(F.lit, flips))).alias("flip"))
-    groups = filed.selectExpr("a", "a ^ flip AS spot").selectExpr("a", "min(a) OVER (PARTITION BY spot) AS b")
-    return groups.where("a <> b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    value, key = F.col(found.columns[0]), ["segment", "part"]
+    parts = [F.shiftrightunsigned(value, s * width).bitwiseAND((1 << width) - 1 if segments > 1 else -1) for s in range(segments)]
+    filed = found.select(value.alias("a"), F.posexplode(F.array(*parts)).alias(*key))
+    crowded = filed.groupBy(key).count().where(F.col("count") > crowd).select(key)
+
+    table = filed.join(crowded, key, "left_anti")
+    asked = filed.select(F.col("a").alias("b"), "segment", _flipped("part", _ball(width, max_bits // segments)).alias("part"))
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
+    matches = asked.join(table, key).where(near & (F.col("a") != F.col("b"))).select("a", "b")
+
+    # Those that meet at one whole value are linked to the smallest of them, which joins them all.
+    dense = filed.join(crowded, key, "left_semi").select("a").distinct()
+    met = dense.select("a", _flipped("a", _ball(BITS, max_bits // 2)).alias("spot")).selectExpr("a", "min(a) OVER (PARTITION BY spot) AS b")
+    return matches.unionByName(met.where("a <> b"))
 
 
-def group_fingerprints(found: DataFrame, max_bits: int = 2) -> DataFrame:
+def group_fingerprints(found: DataFrame, max_bits: int = 2, segments: int = 2, crowd: int = 16) -> DataFrame:
     """(fingerprint, root) for each distinct value in the column `fingerprint`."""
-    distinct = found.select("fingerprint").distinct()
-    roots = connected_components(fingerprint_links(distinct, max_bits))
+    distinct = stage(found.select("fingerprint").distinct(), "simhash", "distinct")
+    roots = connected_components(fingerprint_links(distinct, max_bits, segments, crowd))
     return distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
 

@@ -52,7 +52,8 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in got.values()})
 
 
-def test_chains_and_close_fingerprints_are_linked_without_pairs(spark):
+@pytest.mark.parametrize("segments, crowd", [(2, 16), (2, 0), (2, 1000), (4, 3), (1, 16)])
+def test_chains_and_close_fingerprints_are_linked(spark, segments, crowd):
     rng = random.Random(1)
     centre = rng.getrandbits(64)
     values = list({centre, *(centre ^ (1 << i) ^ (1 << j) for i in range(0, 64, 3) for j in range(i, 64, 7)),
@@ -61,15 +62,26 @@ def test_chains_and_close_fingerprints_are_linked_without_pairs(spark):
         values.append(values[-1] ^ 3 << rng.randrange(62))
     values = list(dict.fromkeys(values))
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    found = simhash.group_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long"))
+    table = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    found = simhash.group_fingerprints(table, segments=segments, crowd=crowd)
     roots = dict(found.collect())
     groups = plain_groups(values, 2)
     assert len({(g, roots[s]) for g, s in zip(groups, signed)}) == len(set(groups)) == len(set(roots.values()))
 
 
-def test_odd_limits_are_refused(spark):
+@pytest.mark.parametrize("limits", [{"max_bits": 1}, {"segments": 3}])
+def test_odd_limits_are_refused(spark, limits):
     with pytest.raises(ValueError):
-        simhash.fingerprint_links(spark.createDataFrame([(1,)], "fingerprint long"), max_bits=1)
+        simhash.fingerprint_links(spark.createDataFrame([(1,)], "fingerprint long"), **limits)
+
+
+def test_only_crowded_segments_are_split(spark):
+    """A whole comparison finds exactly the close pairs, in both directions."""
+    rng = random.Random(9)
+    values = [v for base in (rng.getrandbits(62) for _ in range(20)) for v in (base, base ^ 5, base ^ (1 << 40), base ^ 7 << 20)]
+    table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    want = {(a, b) for a in values for b in values if a != b and (a ^ b).bit_count() <= 2}
+    assert {tuple(r) for r in simhash.fingerprint_links(table).collect()} == want
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
