@@ -25,6 +25,7 @@ from civicmatch.sources.tables import read_table
 
 GRAM = 24
 _SHALLOW = 2  # words of eight bytes
+_SORTED = 1 << 20  # characters of text whose suffixes are sorted together
 
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,16 +118,17 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def list_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts, starts, owners, at = [], [], [], 0
-            for key, text, unclear in zip(batch.doc_id, batch.text, batch.unclear):
-                data = _bytes(text)
-                first, _, runs = landmarks(data, length)
-                here = _starts(data, length, first, _among(runs, unclear))
-                parts.append(data)
-                starts.append(here + at)
-                owners.append(np.full(len(here), key))
-                at += len(data)
-            if parts:
+            # Only strings of one document are merged here, so documents may be taken in any portions.
+            for _, portion in batch.groupby(batch.text.str.len().cumsum() // _SORTED):
+                parts, starts, owners, at = [], [], [], 0
+                for key, text, unclear in zip(portion.doc_id, portion.text, portion.unclear):
+                    data = _bytes(text)
+                    first, _, runs = landmarks(data, length)
+                    here = _starts(data, length, first, _among(runs, unclear))
+                    parts.append(data)
+                    starts.append(here + at)
+                    owners.append(np.full(len(here), key))
+                    at += len(data)
                 data, starts, owners = map(np.concatenate, (parts, starts, owners))
                 order, strings = sort_suffixes(data, starts, length)
                 pairs = pd.DataFrame({"string": strings, "doc_id": owners[order], "spot": starts[order]}).drop_duplicates(["string", "doc_id"])
