@@ -78,36 +78,46 @@ def blocked_candidates(queries: DataFrame, reference: DataFrame, k: int = 10, sa
     """Top-k register candidates per query name by shared rare tokens.
 
     queries: column name_comparison_compact; reference: entity_id_official,
-    name_official_normalized. Both sides are exploded to (token, key); the
-    token equi-join yields one row per shared token, aggregated map-side per
-    (query, candidate); a WindowGroupLimit keeps k per query before the final
-    shuffle. Tokens held by more than hot_share of the register are salted
-    over salt_buckets tasks so a frequent token does not land in one task.
+    name_official_normalized. Only tokens held by at most hot_share of the
+    register are joined per query. Many queries hold the same few frequent
+    tokens, so the register entries that share these are ranked once per set of
+    frequent tokens. An entry without a rare token in common that is not among
+    the best k of its set has k others ahead of it for the whole name too, so
+    both sources together hold the exact top k, and only their pairs are scored.
     """
-    refs = reference.select("entity_id_official",
-                            compact_comparison_form(F.col("name_official_normalized")).alias("rc"))
+    refs = stage(reference.select("entity_id_official", _blocking_tokens(
+        compact_comparison_form(F.col("name_official_normalized"))).alias("tokens")), "resolution", "register_tokens")
     n = refs.count()
-    ref_tokens = refs.select("entity_id_official", F.explode(_blocking_tokens(F.col("rc"))).alias("token"))
-    df_ = ref_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    idf = df_.select("token", "df", F.log(F.lit(n + 1.0) / (F.col("df") + 1)).alias("idf"))
-    hot_limit = max(1, int(hot_share * n))
-    q = queries.select("name_comparison_compact").where(
-        F.col("name_comparison_compact").isNotNull() & (F.col("name_comparison_compact") != "")).distinct()
-    q_tokens = (q.select("name_comparison_compact", F.explode(_blocking_tokens(F.col("name_comparison_compact")))
-                         .alias("token")).join(idf, "token"))
-    # Salt: hot tokens are replicated on the query side and spread on the register side.
-    q_salted = q_tokens.withColumn("salt", F.explode(
-        F.when(F.col("df") > hot_limit, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))))
-    r_salted = ref_tokens.join(df_, "token").withColumn(
-        "salt", F.when(F.col("df") > hot_limit, F.pmod(F.xxhash64("entity_id_official"), F.lit(salt_buckets)))
-        .otherwise(F.lit(0))).drop("df")
-    shared = q_salted.join(r_salted, ["token", "salt"])
-    scores = shared.groupBy("name_comparison_compact", "entity_id_official").agg(
-        F.sum("idf").alias("score"), F.array_sort(F.collect_list("token")).alias("shared_tokens"))
-    w = Window.partitionBy("name_comparison_compact").orderBy(F.desc("score"), F.desc("entity_id_official"))
-    ranked = scores.withColumn("candidate_rank", F.row_number().over(w)).where(F.col("candidate_rank") <= k)
-    return ranked.select("name_comparison_compact", "entity_id_official",
-                         F.col("candidate_rank").cast("int").alias("candidate_rank"), "score", "shared_tokens")
+    ref_tokens = refs.select("entity_id_official", F.explode("tokens").alias("token"))
+    weights = ref_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).select(
+        "token", F.log(F.lit(n + 1.0) / (F.col("df") + 1)).alias("idf"), (F.col("df") > max(1, int(hot_share * n))).alias("hot"))
+    name = "name_comparison_compact"
+    named = queries.select(name).where(F.col(name).isNotNull() & (F.col(name) != "")).distinct()
+    known = stage(named.select(name, F.explode(_blocking_tokens(F.col(name))).alias("token")).join(weights, "token").groupBy(name).agg(
+        F.array_sort(F.collect_list(F.struct("token", "idf", "hot"))).alias("known")), "resolution", "query_tokens")
+    rare = known.select(name, F.explode(F.filter("known", lambda w: ~w["hot"])["token"]).alias("token"))
+    by_rare = rare.join(ref_tokens, "token").select(name, "entity_id_official")
+
+    # A frequent token's entries are spread over salt_buckets tasks; decimals add up alike in any order, so ties stay ties.
+    frequent = known.select(name, F.filter("known", lambda w: w["hot"]).alias("frequent")).where(F.size("frequent") > 0)
+    sets = frequent.select("frequent").distinct().select("frequent", F.explode("frequent").alias("word")).select(
+        "frequent", "word.token", F.col("word.idf").cast("decimal(20,14)").alias("idf"),
+        F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("salt"))
+    salted = ref_tokens.join(weights.where("hot").select("token"), "token", "left_semi").withColumn(
+        "salt", F.pmod(F.xxhash64("entity_id_official"), F.lit(salt_buckets)).cast("int"))
+    best = Window.partitionBy("frequent").orderBy(F.desc("score"), F.desc("entity_id_official"))
+    by_set = (sets.join(salted, ["token", "salt"]).groupBy("frequent", "entity_id_official").agg(F.sum("idf").alias("score"))
+              .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k))
+    by_frequent = frequent.join(by_set, "frequent").select(name, "entity_id_official")
+
+    pairs = by_rare.unionByName(by_frequent).distinct().join(known, name).join(refs, "entity_id_official")
+    shared = F.filter("known", lambda w: F.array_contains(F.col("tokens"), w["token"]))
+    scores = pairs.select(name, "entity_id_official", shared.alias("shared")).select(
+        name, "entity_id_official", F.aggregate(F.array_sort("shared.idf"), F.lit(0.0), lambda total, idf: total + idf).alias("score"),
+        F.col("shared.token").alias("shared_tokens"))
+    w = Window.partitionBy(name).orderBy(F.desc("score"), F.desc("entity_id_official"))
+    return scores.withColumn("candidate_rank", F.row_number().over(w).cast("int")).where(F.col("candidate_rank") <= k).select(
+        name, "entity_id_official", "candidate_rank", "score", "shared_tokens")
 
 
 def token_blocked_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -163,6 +164,27 @@ def test_blocked_candidates(spark, data_dir):
     assert_same_rows(got, _s(want), "token_blocked_candidates")
 
 
+@pytest.mark.parametrize("hot_share", [0.0, 0.05, 1.0])
+def test_candidates_do_not_depend_on_what_counts_as_frequent(spark, hot_share):
+    """Made-up names from few words, so that most entries share some and many scores are tied."""
+    rng = random.Random(4)
+    words = [f"wort{i}" for i in range(12)] + [f"selten{i}" for i in range(60)]
+    name = lambda: " ".join(rng.choices(words, weights=[20] * 12 + [1] * 60, k=rng.randrange(1, 5)))
+    register = [(f"vr_{i:03}", name()) for i in range(200)]
+    asked = sorted({name() for _ in range(60)})
+    held = [(key, set(text.split())) for key, text in register]
+    count = Counter(t for _, tokens in held for t in tokens)
+    want = {}
+    for query in asked:
+        scored = [(round(sum(math.log(201 / (count[t] + 1)) for t in tokens & set(query.split())), 9), key)
+                  for key, tokens in held if tokens & set(query.split())]
+        want |= {(query, rank): found for rank, found in enumerate(sorted(scored, reverse=True)[:10], 1)}
+    got = RS.blocked_candidates(spark.createDataFrame([(q,) for q in asked], "name_comparison_compact STRING"),
+                                spark.createDataFrame(register, "entity_id_official STRING, name_official_normalized STRING"),
+                                hot_share=hot_share).collect()
+    assert {(r.name_comparison_compact, r.candidate_rank): (round(r.score, 9), r.entity_id_official) for r in got} == want
+
+
 def test_recovered_rows_carry_method_and_confidence(spark, data_root):
     rows = RS.resolve_recipients(spark, f"{data_root}/sf0.01").where("recovered_id IS NOT NULL").toPandas()
     assert len(rows) and (rows.match_method == rows.recovery_method).all() and (rows.entity_id == rows.recovered_id).all()
