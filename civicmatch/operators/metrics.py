@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,22 @@ def summary_metrics(stats: DataFrame) -> DataFrame:
     )
 
 
+class MacroF1Evaluator(Evaluator):
+    """Macro-F1 of a model's predictions, by which Spark's own cross-validation can choose models.
+
+    Rows without a label don't count; without any other row the value is 0.
+    """
+
+    def __init__(self, label: str = "label", prediction: str = "prediction"):
+        super().__init__()
+        self.label, self.prediction = label, prediction
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        rows = dataset.where(F.col(self.label).isNotNull()).select(F.lit("").alias("group"), self.label, self.prediction)
+        found = summary_metrics(label_stats(confusion_counts(rows, "group", self.label, self.prediction))).first()
+        return found["macro_f1"] if found else 0.0
+
+
 def report(stats: DataFrame) -> DataFrame:
     """Per-label rows plus 'accuracy', 'macro avg' and 'weighted avg' rows."""
     per_label = stats.select("group", "label", "precision", "recall", F.col("f1").alias("f1_score"),
