@@ -2,7 +2,8 @@
 progress after every chunk, and upsert the new entries into the snapshot.
 
 The pages are written once, sorted into chunks, so that each chunk reads only
-its own. A stopped run resumes after the last recorded chunk; the result depends
+its own. Chunks grow with the register, so their number stays bounded, and every
+chunk is spread over several tasks. A stopped run resumes after the last recorded chunk; the result depends
 only on the inputs, so a rerun or a resumed run yields the same rows.
 """
 
@@ -27,8 +28,11 @@ UNNUMBERED = -1  # the chunk of pages whose URL has no page number
 
 def refresh_register(spark: SparkSession, pages: DataFrame, register: DataFrame,
                      state_dir: str | None = None, chunk_pages: int = 25,
-                     stop_after_chunks: int | None = None) -> DataFrame:
-    """Entries of all pages, whatever their number, in place of the stored ones with the same detail id."""
+                     stop_after_chunks: int | None = None, most_chunks: int = 20) -> DataFrame:
+    """Entries of all pages, whatever their number, in place of the stored ones with the same detail id.
+
+    A chunk covers `chunk_pages` page numbers, or more if there would be over `most_chunks` chunks.
+    """
     total = last_page(pages).first()["last_page"]  # fails when no pager link exists
     state = state_dir or f"{work_dir(spark, 'register_crawl')}/{input_fingerprint(pages, register)}"
     done = {r["chunk"]: r for r in read_progress(spark, state, PROGRESS_SCHEMA)}
@@ -40,10 +44,11 @@ def refresh_register(spark: SparkSession, pages: DataFrame, register: DataFrame,
 
     if PAGES not in done:
         seite = F.try_parse_url("url", F.lit("QUERY"), F.lit("seite")).try_cast("int")
-        first = pages.agg(F.min(seite)).first()[0] or 0
-        chunk = F.coalesce(F.floor((seite - first) / chunk_pages).cast("int"), F.lit(UNNUMBERED))
+        first, last = (number or 0 for number in pages.agg(F.min(seite), F.max(seite)).first())
+        size = max(chunk_pages, -(-(last - first + 1) // most_chunks))
+        chunk = F.coalesce(F.floor((seite - first) / size).cast("int"), F.lit(UNNUMBERED))
         path = attempt_path(state, "pages")
-        (pages.withColumns({"seite": seite, "chunk": chunk}).repartition("chunk")
+        (pages.withColumns({"seite": seite, "chunk": chunk}).repartition("chunk", F.col("page_id") % 16)
          .write.partitionBy("chunk").parquet(path))
         record(PAGES, path, None, 0, False)
     stored_pages = spark.read.parquet(done[PAGES]["chunk_path"])

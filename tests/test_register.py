@@ -8,8 +8,8 @@ import pytest
 
 from civicmatch.plans import register as RG
 from civicmatch.sources.tables import read_table
-from civicmatch.streaming.progress import StopRequested
-from civicmatch.streaming.register_refresh import refresh_register
+from civicmatch.streaming.progress import StopRequested, read_progress
+from civicmatch.streaming.register_refresh import PROGRESS_SCHEMA, refresh_register
 from helpers import _key, _norm, assert_same_rows, check_against_sql, rows_of_spark
 from tables import normal_texts, read
 
@@ -184,6 +184,20 @@ def test_crawl_reads_pages_of_any_number_and_files_written_anew(spark, tmp_path)
     assert crawl("another") == {"1": "another", "2": "b", "3": "c"}
 
 
+def test_crawl_of_a_long_register_takes_few_chunks(spark, tmp_path):
+    # Made-up pages: 90 numbers with one entry each.
+    rows = [(i, f"https://x.example/list?seite={i}", f'<h3 class="title"><a href="/org/detail.cfm?id={i}">n{i}</a></h3><a href="?seite=90">last</a>')
+            for i in range(1, 91)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").selectExpr("*", "TIMESTAMP '2024-01-01' AS fetched_at")
+    register = spark.createDataFrame([], "transparenz_detail_id string, name string, empfaengerid string, "
+                                     "letzte_datenaktualisierung string, detail_url string, source_page int, crawled_at timestamp")
+    state = str(tmp_path / "state")
+    got = refresh_register(spark, pages, register, state_dir=state, chunk_pages=2).collect()
+    assert {r.transparenz_detail_id: r.name for r in got} == {str(i): f"n{i}" for i in range(1, 91)}
+    progress = read_progress(spark, state, PROGRESS_SCHEMA)
+    assert len(progress) <= 21 and [r["current_page"] for r in progress if r["complete"]] == [90]
+
+
 def test_changes_between_snapshot_and_pages(spark):
     # Made-up entries: (detail id, name, registration id, date, page).
     columns = "transparenz_detail_id string, name string, empfaengerid string, letzte_datenaktualisierung string, source_page int"
