@@ -8,6 +8,7 @@ import pytest
 
 from civicmatch.functions.names import LEGAL_FORMS
 from civicmatch.functions.similarity import ratio
+from civicmatch.operators.resolution import ngram_cosines
 from civicmatch.plans import resolution as RS
 from helpers import _key, _norm, assert_same_rows, rows_of_spark
 from tables import normal_texts, read
@@ -140,6 +141,20 @@ def test_ngram_cosine(spark, data_dir):
     assert_same_rows(rows_of_spark(RS.name_pair_ngram_cosine(spark, data_dir)), _s(want), "ngram cosine")
 
 
+def test_only_numbers_travel_with_grams(spark, capsys):
+    names = ("sport verein mitte", "sportverein mitte")
+    pairs = spark.createDataFrame([names * 2], "name_norm STRING, name_official_normalized STRING, c STRING, o STRING")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ngram_cosines(pairs, pairs.select(pairs.o.alias("form"))).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [set(re.findall(r"(\w+)#", row)) for row in re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", capsys.readouterr().out)]
+    assert any("gram" in row for row in moved)
+    assert not any("gram" in row and row & {"text", "c", "o"} for row in moved)
+
+
 def test_blocked_candidates(spark, data_dir):
     pairs, ref, g = _pairs(data_dir)
     stop = set(RS.BLOCKING_STOP_WORDS)
