@@ -5,7 +5,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from civicmatch.operators import classifiers as C
-from civicmatch.operators.linear import Linear
+from civicmatch.operators.linear import Linear, fit_linear
 
 
 def test_joint_fit_is_best_for_each_class(spark):
@@ -21,3 +21,14 @@ def test_joint_fit_is_best_for_each_class(spark):
         assert all(loss(found) < loss(found + rng.normal(0, 0.2, 4)) + 2e-3 for _ in range(300))
     right = joint.transform(matrix).where(F.col("prediction") == F.col(C.LABEL_INDEX)).count()
     assert right > 45
+
+
+def test_margin_models_share_their_passes(spark, monkeypatch):
+    rows = [(f"{word} verein", area) for area, word in (("Sport", "halle"), ("Kultur", "chor")) for _ in range(8)]
+    spec, fits = C.FeatureSpec(text=["zweck"]), []
+    feats, labels, matrix = C.fit_features(spark.createDataFrame(rows, "zweck STRING, area STRING"), "area", spec)
+    monkeypatch.setattr(C, "fit_linear", lambda *args: fits.append(args[4]) or fit_linear(*args))
+    names = ["Linear SVC", "Complement Naive Bayes", "SGD Hinge"]
+    found = C.fit_all_on_matrix(feats, labels, matrix, [(n, {}) for n in names], spec)
+    assert [f.model_name for f in found] == names and len(fits) == 1 and len(fits[0]) == 2
+    assert all(f.pipeline.stages[-2].transform(matrix).where(F.col("prediction") != F.col(C.LABEL_INDEX)).isEmpty() for f in found)
