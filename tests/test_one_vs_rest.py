@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from civicmatch.operators import classifiers as C
+from civicmatch.operators import classifiers as C, linear
 from civicmatch.operators.linear import Linear, fit_linear
 
 
@@ -32,3 +32,16 @@ def test_margin_models_share_their_passes(spark, monkeypatch):
     found = C.fit_all_on_matrix(feats, labels, matrix, [(n, {}) for n in names], spec)
     assert [f.model_name for f in found] == names and len(fits) == 1 and len(fits[0]) == 2
     assert all(f.pipeline.stages[-2].transform(matrix).where(F.col("prediction") != F.col(C.LABEL_INDEX)).isEmpty() for f in found)
+
+
+def test_driver_gets_one_sum_however_many_tasks(spark, monkeypatch):
+    rows = [(Vectors.dense([float(i % 3), float(i % 5)]), float(i % 2), 1.0) for i in range(60)]
+    matrix = spark.createDataFrame(rows, ["features", C.LABEL_INDEX, C.WEIGHT]).repartition(12).cache()
+    fit = lambda: np.hstack([part.ravel() for part in fit_linear(matrix, C.LABEL_INDEX, C.WEIGHT, 2, [Linear()], steps=3)[0]])
+    want, received = fit(), []
+    monkeypatch.setattr(linear, "_DIRECT", 0)
+    monkeypatch.setattr(linear, "_PIECE_SIZE", 4)
+    to_arrow = type(matrix).toArrow
+    monkeypatch.setattr(type(matrix), "toArrow", lambda table: received.append(to_arrow(table)) or received[-1])
+    assert np.allclose(fit(), want, atol=1e-5)
+    assert len(received) == 4 and all(table.num_rows == 2 for table in received)
