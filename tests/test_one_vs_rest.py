@@ -1,6 +1,7 @@
 """One joint fit of all hinge models: each class's part has the least loss of that class alone."""
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -45,3 +46,21 @@ def test_driver_gets_one_sum_however_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(type(matrix), "toArrow", lambda table: received.append(to_arrow(table)) or received[-1])
     assert np.allclose(fit(), want, atol=1e-5)
     assert len(received) == 4 and all(table.num_rows == 2 for table in received)
+
+
+def test_softmax_fit_shares_the_passes_and_has_the_least_loss(spark, monkeypatch):
+    """The objective is that of Spark's own softmax regression, which penalises the weights of standardised features."""
+    rng = np.random.default_rng(7)
+    rows = [(Vectors.dense([float(v) for v in (np.eye(3)[i % 3] * 2 + rng.normal(0, 1, 3)) * [1, 5, 0.2]]), float(i % 3), 1.0 + i % 2) for i in range(90)]
+    matrix = spark.createDataFrame(rows, ["features", C.LABEL_INDEX, C.WEIGHT]).coalesce(2).cache()
+    weights, intercepts = fit_linear(matrix, C.LABEL_INDEX, C.WEIGHT, 3, [Linear("softmax", 0.05, balanced=True, standardised=True)], steps=200)[0]
+    want = LogisticRegression(family="multinomial", regParam=0.05, weightCol=C.WEIGHT, labelCol=C.LABEL_INDEX, tol=1e-9).fit(matrix)
+    assert np.allclose(weights, want.coefficientMatrix.toArray(), atol=0.02)
+    assert np.allclose(intercepts - intercepts.mean(), want.interceptVector.toArray(), atol=0.02)
+
+    fits = []
+    monkeypatch.setattr(C, "fit_linear", lambda *args: fits.append(len(args[4])) or fit_linear(*args))
+    texts = spark.createDataFrame([(f"{w} verein", a) for a, w in (("Sport", "halle"), ("Kultur", "chor")) for _ in range(8)], "zweck STRING, area STRING")
+    spec = C.FeatureSpec(text=["zweck"])
+    C.fit_all_on_matrix(*C.fit_features(texts, "area", spec), [(n, {}) for n in ("SGD Hinge", "SGD Log Loss", "Logistic Regression (balanced)")], spec)
+    assert fits == [3]
