@@ -59,8 +59,8 @@ def test_softmax_fit_shares_the_passes_and_has_the_least_loss(spark, monkeypatch
     assert np.allclose(intercepts - intercepts.mean(), want.interceptVector.toArray(), atol=0.02)
 
     fits = []
-    monkeypatch.setattr(C, "fit_linear", lambda *args: fits.append(len(args[4])) or fit_linear(*args))
+    monkeypatch.setattr(C, "fit_linear", lambda *args: fits.append((len(args[4]), args[5])) or fit_linear(*args))
     texts = spark.createDataFrame([(f"{w} verein", a) for a, w in (("Sport", "halle"), ("Kultur", "chor")) for _ in range(8)], "zweck STRING, area STRING")
     spec = C.FeatureSpec(text=["zweck"])
     C.fit_all_on_matrix(*C.fit_features(texts, "area", spec), [(n, {}) for n in ("SGD Hinge", "SGD Log Loss", "Logistic Regression (balanced)")], spec)
-    assert fits == [3]
+    assert fits == [(3, 50)]  # models and steps
