@@ -154,6 +154,14 @@ def test_holdout_and_batch_scores_agree(spark, sf001):
     assert abs(met["macro_f1"] - held["test_macro_f1"]) < 1e-9
 
 
+def test_missing_models_share_one_fit_of_the_features(spark, small, monkeypatch):
+    fits, fit = [], C.fitted_features
+    monkeypatch.setattr(C, "fitted_features", lambda *args: fits.append(1) or fit(*args))
+    monkeypatch.setattr(TR, "train_rows", lambda *_: small.withColumn("anschrift", TR.F.lit("Berlin")))
+    saved = TR.ensure_saved(spark, "made-up rows", ["Complement Naive Bayes", "Linear SVC"])
+    assert [m["model_name"] for m in saved] == ["Complement Naive Bayes", "Linear SVC"] and len(fits) == 1
+
+
 def test_model_features_equal_long_tfidf(spark, sf001):
     train = TR.train_rows(spark, sf001)
     spec = C.FeatureSpec(text=["zweck"])
