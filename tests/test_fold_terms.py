@@ -5,6 +5,8 @@ import random
 import pytest
 
 from civicmatch.operators import classifiers as C
+from civicmatch.operators.tfidf import TermWeights
+from civicmatch.plans import training as TR
 
 WORDS = "Sport Halle Verein Chor Museum Park Wiese Größe Öl a b".split()
 
@@ -29,3 +31,12 @@ def test_features_equal_those_learnt_without_the_fold(rows, limit):
         anew = C.fitted_features(rows.where(others), spec).transform(rows)
         got, want = ([(r.row_id, r.fold, r.a or "", r.b or "", r.features.toArray().round(12).tolist()) for r in df.collect()] for df in (known, anew))
         assert sorted(got) == sorted(want) and any(sum(r[-1][:-1]) for r in got)
+
+
+def test_margin_models_of_a_fold_need_no_new_vocabulary(spark, monkeypatch):
+    table = spark.createDataFrame([(i, i % 2 + 1, a, t) for i in range(24) for a, t in [(("Sport", "halle turnier"), ("Kultur", "chor museum"))[i // 2 % 2]]],
+                                  f"row_id INT, fold INT, {TR.LABEL} STRING, combined_text STRING")
+    terms = C.count_terms(table, TR.LABEL, TR.POLICY_FEATURES, [1, 2])
+    monkeypatch.setattr(TermWeights, "_fit", None)
+    votes = TR.fold_predictions(terms, 1, TR.POLICY_FEATURES, [("Linear SVC", {}), ("SGD Hinge", {})]).collect()
+    assert len(votes) == 12 and all(r.votes == [r[TR.LABEL]] * 2 for r in votes)
